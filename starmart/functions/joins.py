@@ -20,3 +20,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+
+def collated_mapping(rows: DataFrame, row_col: str, dim: DataFrame, dim_col: str,
+                     carry: list[str], max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Map each distinct value of ``rows.row_col`` to the ``dim`` rows it equals under the collation.
+
+    Joins on collated strings cannot use a hash broadcast, so the collated
+    match runs once over the *distinct* values (far fewer than rows).  The
+    rows then join the mapping on exact string equality, which broadcasts
+    when the mapping is small (checked) and shuffles otherwise.  ``carry``
+    names the dimension columns to bring along.
+    """
+    from starmart.functions.collation import collated
+
+    values = rows.select(F.col(row_col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    side = dim.select(F.col(dim_col).alias("_dim_value"), *carry)
+    mapping = (values.join(side, collated(F.col("_value")) == collated(F.col("_dim_value")), "inner")
+               .select(F.col("_value").alias(row_col), *carry))
+    return broadcast_if_small(mapping, max_rows)
