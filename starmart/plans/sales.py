@@ -95,6 +95,7 @@ class LoadOutcome:
     rows_unchanged: int = 0
     rows_rejected: int = 0
     touched_days: list[int] = field(default_factory=list)
+    matched_days: list[int] = field(default_factory=list)
 
     @property
     def rows_loaded(self) -> int:
@@ -115,7 +116,7 @@ def outcome_frame(spark: SparkSession, o: LoadOutcome) -> DataFrame:
 
 def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                dim_location: DataFrame, start, end, quarantine: bool = False,
-               run_id: str | None = None, process: str = "sales_load") -> LoadOutcome:
+               run_id: str | None = None, process: str = "sales_load", log: bool = True) -> LoadOutcome:
     """Load staged sales of [start, end] into the stored fact.
 
     All or nothing by default: if any enriched row fails the load checks,
@@ -164,17 +165,20 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
                                 run, "fact", ["partition_name"])
         store.overwrite_partitions(rewritten, FACT, "partition_name", ["date_key"])
     if quarantine and n_rejected:
-        store.append(rejected.withColumn("run_id", F.lit(run)), "quarantine/sales_raw")
+        rejected.write.mode("overwrite").parquet(store.path(f"quarantine/sales_raw/run_id={run}"))
 
     n_inserted = fresh.count()
     per_txn = matched.groupBy("transaction_id").agg(F.max(F.col("_changed").cast("int")).alias("_c"))
     counts = per_txn.agg(F.sum("_c").alias("u"), F.count(F.lit(1)).alias("m")).first()
     n_updated, n_matched = int(counts["u"] or 0), int(counts["m"] or 0)
     days = sorted({r[0] for r in changed.select("date_key").union(fresh.select("date_key")).distinct().collect()})
-    store.log_run(run, process, started, n_inserted + n_matched + n_rejected, n_inserted, n_updated,
-                  n_rejected, "SUCCESS")
+    # every stored day the batch matched, changed or not: a replayed batch refreshes these too
+    seen_days = sorted({r[0] for r in matched.select("date_key").union(fresh.select("date_key")).distinct().collect()})
+    if log:
+        store.log_run(run, process, started, n_inserted + n_matched + n_rejected, n_inserted, n_updated,
+                      n_rejected, "SUCCESS")
     store.drop_run(run)
-    return LoadOutcome("SUCCESS", n_inserted, n_updated, n_matched - n_updated, n_rejected, days)
+    return LoadOutcome("SUCCESS", n_inserted, n_updated, n_matched - n_updated, n_rejected, days, seen_days)
 
 
 def _seeded_store(spark: SparkSession, base_dir: str, job: str, store_root: str | None) -> tuple[Store, Warehouse]:
