@@ -76,3 +76,19 @@ def nightly_refresh(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE, st
     dim = store.read("dim_customer") if store.exists("dim_customer") else w.dim_customer
     refreshed, _ = customer_plans.refresh_lifetime_values(store, dim, fact, dt.datetime.now(dt.timezone.utc))
     return reports.customer_segmentation(refreshed, fact, as_of)
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def _reports_publish_sql() -> str:
+    from starmart.plans import reports as r
+    parts = [("customer_sales_summary", r.CUSTOMER_SALES_SUMMARY_SQL), ("product_performance", r.PRODUCT_PERFORMANCE_SQL),
+             ("monthly_sales_trend", r.MONTHLY_SALES_TREND_SQL), ("inventory_status", r.INVENTORY_STATUS_SQL),
+             ("customer_segmentation", r.CUSTOMER_SEGMENTATION_SQL)]
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS report_name, CAST({_count(s)} AS BIGINT) AS row_count" for n, s in parts)
+
+
+# Reference SQL (DuckDB dialect): the row count of each published report.
+REPORTS_PUBLISH_SQL = _reports_publish_sql()
