@@ -236,6 +236,13 @@ def read_rollup(store: Store) -> DataFrame:
     return store.read(ROLLUP).select(*metrics.ROLLUP_COLUMNS)
 
 
+def daily_aggregates(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Build the whole daily rollup into ``agg_daily_sales`` (one partition per day) and return it."""
+    store = Store(spark, store_root or new_run_dir(spark, "daily_aggregates"))
+    build_rollup(store, Warehouse(spark, base_dir).fact_sales)
+    return read_rollup(store)
+
+
 def daily_aggregates_refresh(spark: SparkSession, base_dir: str, day=dt.date(2025, 1, 15),
                              store_root: str | None = None) -> DataFrame:
     """Replace one day of the rollup from the fact; returns that day's rows after the refresh."""

@@ -35,3 +35,21 @@ def test_nightly_refresh_equals_its_steps(spark, sf001, tmp_path):
     assert store.read("etl_log").where(F.col("process_name") == "nightly_refresh").count() == 1
     rollup = store.read("agg_daily_sales").select(*metrics.ROLLUP_COLUMNS)
     assert sorted(map(tuple, rollup.collect())) == sorted(map(tuple, metrics.daily_aggregates(loaded).collect()))
+
+
+def test_ltv_refresh_writes_dimension_and_matches_reference_sql(spark, sf001, tmp_path):
+    from starmart.plans import customers, reports as report_plans
+    out = customers.customer_ltv(spark, sf001, store_root=str(tmp_path))
+    assert_same(out, report_plans.CUSTOMER_LTV_SQL, sf001)
+    store = Store(spark, str(tmp_path))
+    dim = store.read("dim_customer")
+    stored = {r.customer_key: r.lifetime_value for r in dim.collect()}
+    assert stored == {r.customer_key: r.lifetime_value for r in out.collect()}
+    changed = out.filter("changed").count()
+    assert store.read("ltv_refresh_log").first().customers_updated == changed
+    assert store.read("audit_log").count() == dim.filter("is_current").count()
+
+
+def test_rollup_build_matches_reference_sql(spark, sf001, tmp_path):
+    from starmart.plans import reports as report_plans
+    assert_same(sales.daily_aggregates(spark, sf001, store_root=str(tmp_path)), report_plans.DAILY_AGGREGATES_SQL, sf001)
