@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from starmart.operators import metrics
 from starmart.operators import sales as ops
+from starmart.functions.joins import broadcast_if_small
 from starmart.operators.keys import assign_keys, current_max
 from starmart.plans.store import Store
 from starmart.schemas import FACT_SALES_COLUMNS
@@ -137,17 +138,21 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
         return LoadOutcome("FAILED", rows_rejected=n_rejected)
 
     fact = read_fact_sales(store)
-    resolved = ops.resolve_enriched(checked.filter(F.col("reason").isNull()).drop("reason"))
-    updates = resolved.select("transaction_id", F.col("quantity").alias("_q"),
-                              F.col("total_amount").alias("_t"))
+    resolved = store.stage(ops.resolve_enriched(checked.filter(F.col("reason").isNull()).drop("reason")),
+                           run, "resolved")
+    updates = broadcast_if_small(resolved.select("transaction_id", F.col("quantity").alias("_q"),
+                                                 F.col("total_amount").alias("_t")))
     differs = ~(F.col("quantity").eqNullSafe(F.col("_q")) & F.col("total_amount").eqNullSafe(F.col("_t")))
+    # one probe of the stored transaction ids; the batch side is broadcast when small, so the
+    # fact is scanned (transaction id, range, day, quantity, total only) without a shuffle
     matched = store.stage(
         fact.join(updates, "transaction_id", "inner")
         .select("transaction_id", "partition_name", "date_key", differs.alias("_changed")), run, "matched")
     base = current_max(fact, "sales_key")
     fresh = store.stage(
-        with_range(assign_keys(resolved.join(fact.select("transaction_id"), "transaction_id", "left_anti"),
-                               "transaction_id", "sales_key", base)), run, "inserted")
+        with_range(assign_keys(resolved.join(matched.select("transaction_id").distinct(), "transaction_id",
+                                             "left_anti"), "transaction_id", "sales_key", base)),
+        run, "inserted")
 
     changed = matched.filter("_changed")
     touched = sorted({r[0] for r in changed.select("partition_name").union(fresh.select("partition_name"))
