@@ -1,49 +1,57 @@
 """The reporting hierarchy: levels, headcounts and unreachable employees.
 
-Walks go level by level: each step is one join of the employees with the
-current frontier, and the frontier is checkpointed so lineage stays short
-however deep the tree is.  No step materialises ancestor paths, so the
-work is linear in the number of employees, not in depth times size.
+Levels come from pointer jumping (log-depth rounds); headcounts fold
+bottom-up one level at a time.  Each round is checkpointed so lineage stays
+short however deep the tree is, and no step materialises ancestor paths,
+so work grows with the number of employees, not with depth times size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.joins import broadcast_if_small
 from starmart.session import checkpoint_root
 
 
-def _walk_down(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(id, level) of every node reachable downward from ``seeds`` (level 1).
+def climb_to_anchors(nodes: DataFrame, anchor_kind: Column) -> DataFrame:
+    """Distance from every node up to the anchor its manager chain ends at.
 
-    ``edges`` holds (id, manager_id).  Each node has one manager, so it is
-    reached at most once; nodes on or under a cycle are never reached.
+    ``nodes`` holds (id, manager_id) plus any columns ``anchor_kind`` needs;
+    ``anchor_kind`` names the kind of anchor a node is (NULL for ordinary
+    nodes).  Pointer jumping: each round every unresolved node jumps to its
+    target's target, doubling the distance covered, so a chain of depth d
+    resolves in about log2(d) rounds instead of d.  Once every node within
+    2^k steps of an anchor is resolved, a round that resolves nothing proves
+    the rest never reach one (they lie on or under a cycle).  Returns
+    (id, kind, dist) for resolved nodes; anchors have dist 0.
     """
-    checkpoint_root(edges.sparkSession)
-    frontier = seeds.select("id").withColumn("level", F.lit(1)).checkpoint()
-    found = [frontier]
-    level = 1
+    checkpoint_root(nodes.sparkSession)
+    state = nodes.select("id", anchor_kind.alias("kind"),
+                         F.when(anchor_kind.isNull(), F.col("manager_id")).alias("jump"),
+                         F.when(anchor_kind.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist")).checkpoint()
+    settled_count = state.where(F.col("kind").isNotNull()).count()
     while True:
-        level += 1
-        parents = broadcast_if_small(frontier.select(F.col("id").alias("manager_id")))
-        frontier = (edges.join(parents, "manager_id", "left_semi")
-                    .select("id", F.lit(level).alias("level")).checkpoint())
-        if frontier.isEmpty():
-            break
-        found.append(frontier)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        targets = state.select(F.col("id").alias("jump"), F.col("kind").alias("_t_kind"),
+                               F.col("jump").alias("_t_jump"), F.col("dist").alias("_t_dist"))
+        stepped = state.where(F.col("kind").isNull()).join(targets, "jump", "inner")
+        resolved_now = F.col("_t_kind").isNotNull()
+        moved = stepped.select("id", F.col("_t_kind").alias("kind"),
+                               F.when(resolved_now, F.lit(None)).otherwise(F.col("_t_jump")).alias("jump"),
+                               (F.col("dist") + F.col("_t_dist")).alias("dist"))
+        state = state.where(F.col("kind").isNotNull()).unionByName(moved).checkpoint()
+        now_settled = state.where(F.col("kind").isNotNull()).count()
+        if now_settled == settled_count:
+            return state.where(F.col("kind").isNotNull()).select("id", "kind", "dist")
+        settled_count = now_settled
 
 
 def hierarchy_levels(employees: DataFrame) -> DataFrame:
     """Reachable employees with their level (roots, with NULL manager, are level 1)."""
-    edges = employees.select("id", "manager_id").where(F.col("manager_id").isNotNull()).checkpoint()
-    levels = _walk_down(edges, employees.where(F.col("manager_id").isNull()))
-    return employees.join(levels, "id", "inner").select("id", "name", "manager_id", F.col("level").cast("int"))
+    anchors = climb_to_anchors(employees.select("id", "manager_id"),
+                               F.when(F.col("manager_id").isNull(), F.lit("root")))
+    levels = anchors.where(F.col("kind") == "root").select("id", (F.col("dist") + 1).cast("int").alias("level"))
+    return employees.join(levels, "id", "inner").select("id", "name", "manager_id", "level")
 
 
 def hierarchy_headcount(employees: DataFrame) -> DataFrame:
@@ -80,21 +88,24 @@ def hierarchy_headcount(employees: DataFrame) -> DataFrame:
 
 
 def hierarchy_anomalies(employees: DataFrame) -> DataFrame:
-    """Why each unreachable employee is unreachable: orphan, self_managed, cycle or under_cycle."""
+    """Why each unreachable employee is unreachable: orphan, self_managed, cycle or under_cycle.
+
+    One climb anchors chains both at roots (NULL manager) and at employees
+    whose manager id matches no employee: chains ending at the latter are
+    orphans.  Chains that reach no anchor loop; peeling employees nobody in
+    that set reports to leaves exactly the cycle members.
+    """
     emp = employees.select("id", "manager_id").checkpoint()
-    edges = emp.where(F.col("manager_id").isNotNull())
-    reachable = _walk_down(edges, emp.where(F.col("manager_id").isNull()))
-    unreachable = emp.join(reachable, "id", "left_anti").checkpoint()
-    ids = emp.select(F.col("id").alias("manager_id"))
-    # a chain that ends at a manager id no employee holds
-    orphan_roots = unreachable.where(F.col("manager_id").isNotNull()).join(ids, "manager_id", "left_anti")
-    orphan_edges = unreachable.where(F.col("manager_id").isNotNull())
-    orphans = _walk_down(orphan_edges, orphan_roots).select("id")
-    looped = unreachable.join(orphans, "id", "left_anti").checkpoint()
-    # peel employees nobody in the set reports to; what remains lies on a cycle
-    core = looped
+    ids = emp.select(F.col("id").alias("manager_id"), F.lit(True).alias("_known")).distinct()
+    marked = emp.join(ids, "manager_id", "left")
+    kind = (F.when(F.col("manager_id").isNull(), F.lit("root"))
+            .when(F.col("_known").isNull(), F.lit("orphan")))
+    anchors = climb_to_anchors(marked, kind)
+    orphans = anchors.where(F.col("kind") == "orphan").select("id")
+    reachable = anchors.where(F.col("kind") == "root").select("id")
+    core = emp.join(anchors.select("id"), "id", "left_anti").checkpoint()
     size = core.count()
-    while True:
+    while size:
         managers = core.select(F.col("manager_id").alias("id")).distinct()
         nxt = core.join(managers, "id", "left_semi").checkpoint()
         n = nxt.count()
@@ -102,6 +113,7 @@ def hierarchy_anomalies(employees: DataFrame) -> DataFrame:
             break
         core, size = nxt, n
     on_cycle = core.select("id", F.lit(True).alias("_on_cycle"))
+    unreachable = emp.join(reachable, "id", "left_anti")
     classified = (unreachable.join(orphans.withColumn("_orphan", F.lit(True)), "id", "left")
                   .join(on_cycle, "id", "left"))
     reason = (F.when(F.col("_orphan"), "orphan")
