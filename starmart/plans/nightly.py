@@ -92,3 +92,14 @@ def _reports_publish_sql() -> str:
 
 # Reference SQL (DuckDB dialect): the row count of each published report.
 REPORTS_PUBLISH_SQL = _reports_publish_sql()
+
+
+def register_views(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE, prefix: str = "vw_") -> list[str]:
+    """Register the five reports as temporary views (``vw_customer_sales_summary``, ...) for SQL users."""
+    w = Warehouse(spark, base_dir)
+    frames = build_reports(w.dim_customer, w.dim_product, w.dim_location, w.fact_sales, w.inventory_snapshots, as_of)
+    names = []
+    for name, df in frames.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

@@ -364,3 +364,33 @@ SELECT inventory_key, CAST(quantity_on_hand - quantity_reserved AS INT) AS quant
        CAST(quantity_on_hand * unit_cost AS DECIMAL(15,2)) AS inventory_value
 FROM inventory_snapshots
 """
+
+
+def date_dimension(spark: SparkSession, base_dir: str, fiscal_start_month: int = 1) -> DataFrame:
+    """The calendar covering every stored sale day and staged order day."""
+    from pyspark.sql import functions as F
+
+    from starmart.functions.dates import date_from_key
+    from starmart.operators.calendar import date_dimension as build
+
+    w = Warehouse(spark, base_dir)
+    bounds = (w.fact_sales.select(date_from_key("date_key").alias("d"))
+              .unionByName(w.sales_raw.select(F.col("order_date").alias("d")))
+              .agg(F.min("d"), F.max("d")).first())
+    return build(spark, bounds[0], bounds[1], fiscal_start_month)
+
+
+DATE_DIMENSION_SQL = """
+WITH b AS (
+  SELECT min(d) AS lo, max(d) AS hi FROM (
+    SELECT make_date(date_key // 10000, date_key // 100 % 100, date_key % 100) AS d FROM fact_sales
+    UNION ALL SELECT order_date FROM sales_raw)),
+days AS (SELECT CAST(g AS DATE) AS date FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(g))
+SELECT CAST(strftime(date, '%Y%m%d') AS INT) AS date_key, date, CAST(year(date) AS INT) AS year,
+       CAST(quarter(date) AS INT) AS quarter, CAST(month(date) AS INT) AS month, monthname(date) AS month_name,
+       CAST(weekofyear(date) AS INT) AS week, CAST(day(date) AS INT) AS day_of_month,
+       CAST(dayofweek(date) + 1 AS INT) AS day_of_week, dayname(date) AS day_name,
+       dayofweek(date) IN (0, 6) AS is_weekend, false AS is_holiday, CAST(year(date) AS INT) AS fiscal_year,
+       CAST(quarter(date) AS INT) AS fiscal_quarter
+FROM days
+"""
