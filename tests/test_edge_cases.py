@@ -168,3 +168,22 @@ def test_search_matches_whole_indexed_words_only(spark):
     assert [r.product_key for r in search.text_search(prods, "smartphone 5G").collect()] == [1]
     index = {(r.term, r.product_key) for r in search.text_index(prods).collect()}
     assert ("office", 3) in index and ("for", 3) not in index and ("the", 3) not in index
+
+
+def test_identity_clusters_follow_links_transitively(spark):
+    from starmart.operators.identity import customer_identity_clusters
+    rows = [  # made-up customer records
+        dim_row(1, "C5", "Ann Lee", email="ann@x.com"),
+        dim_row(2, "C2", "A. Lee", email=" ANN@x.com "),
+        dim_row(3, "C9", "a. lee ", email=None),
+        dim_row(4, "C4", "Solo", email="solo@x.com"),
+        dim_row(5, "C7", "Bob", email=None),
+        dim_row(6, "C8", "Bob", email=None),
+        dim_row(7, "C1", "Old", email="ann@x.com", current=False, version=1),
+    ]
+    postal = {1: "75001", 2: "75002", 3: "75002 ", 4: "1", 5: None, 6: None, 7: None}
+    dims = spark.createDataFrame(rows, DIM).withColumn(
+        "postal_code", F.element_at(F.create_map(*[F.lit(x) for k, v in postal.items() for x in (k, v)]),
+                                    F.col("customer_key")))
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customer_identity_clusters(dims).collect()}
+    assert got == {"C5": ("C2", 3), "C2": ("C2", 3), "C9": ("C2", 3)}
