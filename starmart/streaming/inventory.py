@@ -3,7 +3,7 @@
 The latest count of every (day, product, location) is kept by Spark's own
 streaming state (a grouped ``max_by`` in update mode); each micro-batch
 receives only the triples whose deciding count changed, turns them into
-alert raises and withdrawals, and writes the current alert set.
+alert raises and withdrawals, and rewrites the alert buckets it touched.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.rules import stock_status
 from starmart.operators.inventory import COUNT_COLUMNS, COUNT_KEY, available
 from starmart.plans.store import Store
-from starmart.streaming.runner import latest_snapshot_before, read_arrivals, run_until_caught_up, write_batch
+from starmart.streaming.runner import BucketedState, read_arrivals, run_until_caught_up, write_batch
 
 ALERTS = "state/stock_alerts"
 EVENTS = "alert_events"
@@ -28,11 +28,18 @@ def stream_inventory_alerts(spark: SparkSession, landing_dir: str, store_root: s
               .agg(F.max_by(F.struct(*COUNT_COLUMNS), F.struct("created_at", "inventory_key")).alias("_c"))
               .select(*COUNT_KEY, "_c.*"))
 
+    state = BucketedState(store, ALERTS, COUNT_KEY)
+
     def handle(changed: DataFrame, batch_id: int) -> None:
-        decided = changed.select(*COUNT_KEY, available().alias("quantity_available"), "reorder_point")
-        decided = decided.select(*COUNT_KEY, stock_status(F.col("quantity_available"), F.col("reorder_point"))
-                                 .alias("stock_status"), "quantity_available")
-        previous = latest_snapshot_before(store, ALERTS, batch_id)
+        run = f"batch-{batch_id}"
+        decided = store.stage(
+            changed.select(*COUNT_KEY, stock_status(available(), F.col("reorder_point")).alias("stock_status"),
+                           available().alias("quantity_available")), run, "decided")
+        touched_buckets = state.touched(decided.select(*COUNT_KEY))
+        if not touched_buckets:
+            store.drop_run(run)
+            return
+        previous = state.current(batch_id, touched_buckets)
         raised = decided.where(F.col("stock_status").isin(ALERTING))
         if previous is None:
             current, withdrawn = raised, raised.limit(0)
@@ -44,8 +51,9 @@ def stream_inventory_alerts(spark: SparkSession, landing_dir: str, store_root: s
         events = (raised.withColumn("event", F.lit("RAISE"))
                   .unionByName(withdrawn.withColumn("event", F.lit("WITHDRAW"))))
         write_batch(events, store, EVENTS, batch_id)
-        write_batch(current, store, ALERTS, batch_id)
+        state.write(current, batch_id, touched_buckets)
+        store.drop_run(run)
 
     run_until_caught_up(latest, handle, checkpoint_dir, "stream_inventory_alerts", output_mode="update")
-    final = latest_snapshot_before(store, ALERTS, 1 << 62)
+    final = state.current(1 << 62)
     return final.select(*COUNT_KEY, "stock_status", "quantity_available")

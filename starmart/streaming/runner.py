@@ -58,3 +58,71 @@ def latest_snapshot_before(store: Store, name: str, batch_id: int) -> DataFrame
     if newest is None:
         return None
     return df.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+class BucketedState:
+    """Stream state kept as versioned hash buckets: ``<name>/bucket=<b>/batch_id=<n>``.
+
+    A batch rewrites only the buckets holding keys it touches, as a new
+    version tagged with its batch id; readers take, per bucket, the newest
+    version before the batch that is running.  Work per batch follows the
+    keys it touches, not the size of the whole state, and a replayed batch
+    rebuilds the same versions from the same inputs.  ``initial`` supplies
+    buckets no batch has written yet.
+    """
+
+    def __init__(self, store: Store, name: str, key_cols: list[str], buckets: int = 64,
+                 initial: DataFrame | None = None):
+        self.store, self.name, self.key_cols, self.buckets, self.initial = store, name, key_cols, buckets, initial
+
+    def bucket_of(self) -> "F.Column":
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.buckets)).cast("int")
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """Buckets holding any of ``keys`` (bounded by the bucket count)."""
+        return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
+
+    def _versions(self, batch_id: int, buckets: list[int] | None) -> dict[int, int]:
+        if not self.store.exists(self.name):
+            return {}
+        parts = self.store.read(self.name).select("bucket", "batch_id").where(F.col("batch_id") < batch_id)
+        if buckets is not None:
+            parts = parts.where(F.col("bucket").isin(buckets))
+        return {r[0]: r[1] for r in parts.groupBy("bucket").agg(F.max("batch_id")).collect()}
+
+    def current(self, batch_id: int, buckets: list[int] | None = None) -> DataFrame | None:
+        """The state of ``buckets`` (all when None) as of the batches before ``batch_id``."""
+        versions = self._versions(batch_id, buckets)
+        parts = []
+        if versions:
+            cond = None
+            for b, v in versions.items():
+                c = (F.col("bucket") == b) & (F.col("batch_id") == v)
+                cond = c if cond is None else cond | c
+            parts.append(self.store.read(self.name).where(cond).where(F.col("_present"))
+                         .drop("bucket", "batch_id", "_present"))
+        if self.initial is not None:
+            wanted = set(range(self.buckets)) if buckets is None else set(buckets)
+            fresh = sorted(wanted - set(versions))
+            if fresh:
+                parts.append(self.initial.where(self.bucket_of().isin(fresh)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Store ``df``, the full new content of ``buckets``, as this batch's version of them.
+
+        Every listed bucket gets a marker row, so a bucket that became empty
+        is recorded as empty rather than falling back to an older version.
+        """
+        spark = df.sparkSession
+        rows = df.withColumn("bucket", self.bucket_of()).withColumn("_present", F.lit(True))
+        markers = spark.createDataFrame([(b, False) for b in buckets], "bucket int, _present boolean")
+        (rows.unionByName(markers, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id))
+         .repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(self.store.path(self.name)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmart.operators import web as web_ops
 from starmart.plans import web as web_plans
 from starmart.plans.store import Store
-from starmart.streaming.runner import (latest_snapshot_before, read_arrivals, read_batches_before,
-                                       run_until_caught_up, write_batch)
+from starmart.streaming.runner import (BucketedState, latest_snapshot_before, read_arrivals,
+                                       read_batches_before, run_until_caught_up, write_batch)
 
 SEEN = "state/seen_event_ids"
 LATE_AFTER = "24 hours"
@@ -98,14 +98,22 @@ def sessionize(intervals: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
 
 
 def stream_session_windows(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str) -> DataFrame:
-    """Activity sessions per known customer, re-merged when late events bridge a gap."""
+    """Activity sessions per known customer, re-merged when late events bridge a gap.
+
+    Sessions live in customer hash buckets; a batch re-sessionizes only the
+    customers it brings events for and rewrites only their buckets.
+    """
     store = Store(spark, store_root)
+    state = BucketedState(store, SESSIONS, ["customer_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = (_new_first_copies(store, batch, batch_id).where(F.col("customer_id").isNotNull())
                  .select("customer_id", F.col("event_timestamp").alias("start"),
                          F.col("event_timestamp").alias("end"), F.lit(1).cast("bigint").alias("events")))
-        previous = latest_snapshot_before(store, SESSIONS, batch_id)
+        touched_buckets = state.touched(fresh.select("customer_id"))
+        if not touched_buckets:
+            return
+        previous = state.current(batch_id, touched_buckets)
         if previous is None:
             merged = sessionize(fresh)
         else:
@@ -114,11 +122,12 @@ def stream_session_windows(spark: SparkSession, landing_dir: str, store_root: st
                                   F.col("session_end").alias("end"), "events")
             redo = sessionize(old.join(touched, "customer_id", "left_semi").unionByName(fresh))
             merged = previous.join(touched, "customer_id", "left_anti").unionByName(redo)
-        write_batch(merged.select("customer_id", "session_start", "session_end", "events"), store, SESSIONS, batch_id)
+        state.write(merged.select("customer_id", "session_start", "session_end", "events"), batch_id, touched_buckets)
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
                         "stream_session_windows")
-    return latest_snapshot_before(store, SESSIONS, 1 << 62)
+    final = state.current(1 << 62)
+    return final.select("customer_id", "session_start", "session_end", "events")
 
 
 # -- sliding top products ------------------------------------------------------
@@ -141,21 +150,32 @@ def top_per_window(counts: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def stream_top_products_sliding(spark: SparkSession, landing_dir: str, store_root: str,
                                 checkpoint_dir: str) -> DataFrame:
-    """Top products by views in 24-hour windows starting every hour."""
+    """Top products by views in 24-hour windows starting every hour.
+
+    View counts per (window, product) live in window hash buckets; a batch
+    adds its views to the windows it touches and rewrites only those buckets.
+    """
     store = Store(spark, store_root)
+    state = BucketedState(store, VIEWS, ["window_start"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         views = product_views(_new_first_copies(store, batch, batch_id))
         hour = F.date_trunc("hour", "event_timestamp")
         starts = F.transform(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1)),
                              lambda k: hour - F.make_interval(hours=k))
-        counted = (views.select("product_id", F.explode(starts).alias("window_start"))
-                   .groupBy("window_start", "product_id").agg(F.count(F.lit(1)).alias("views")))
-        previous = latest_snapshot_before(store, VIEWS, batch_id)
+        counted = store.stage(views.select("product_id", F.explode(starts).alias("window_start"))
+                              .groupBy("window_start", "product_id").agg(F.count(F.lit(1)).alias("views")),
+                              f"batch-{batch_id}", "views")
+        touched_buckets = state.touched(counted.select("window_start"))
+        if not touched_buckets:
+            store.drop_run(f"batch-{batch_id}")
+            return
+        previous = state.current(batch_id, touched_buckets)
         merged = counted if previous is None else previous.unionByName(counted)
         merged = merged.groupBy("window_start", "product_id").agg(F.sum("views").cast("bigint").alias("views"))
-        write_batch(merged, store, VIEWS, batch_id)
+        state.write(merged, batch_id, touched_buckets)
+        store.drop_run(f"batch-{batch_id}")
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
                         "stream_top_products_sliding")
-    return top_per_window(latest_snapshot_before(store, VIEWS, 1 << 62))
+    return top_per_window(state.current(1 << 62))
