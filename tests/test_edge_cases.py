@@ -187,3 +187,15 @@ def test_identity_clusters_follow_links_transitively(spark):
                                     F.col("customer_key")))
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customer_identity_clusters(dims).collect()}
     assert got == {"C5": ("C2", 3), "C2": ("C2", 3), "C9": ("C2", 3)}
+
+
+def test_numbering_spreads_hot_groups_and_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+    from starmart.operators.ordering import number_within_groups
+    # one hot group with many rows and ties, plus small groups
+    rows = [("hot", i % 7, i) for i in range(500)] + [(f"g{i % 5}", i % 3, 1000 + i) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, amount int, k bigint")
+    order = [F.col("amount").desc(), F.col("k")]
+    got = {r.k: r.n for r in number_within_groups(df, ["g"], order, "n", max_group_rows=50, num_partitions=6).collect()}
+    want = {r.k: r.n for r in df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want
