@@ -117,11 +117,16 @@ def stream_session_windows(spark: SparkSession, landing_dir: str, store_root: st
         if previous is None:
             merged = sessionize(fresh)
         else:
-            touched = fresh.select("customer_id").distinct()
-            old = previous.select("customer_id", F.col("session_start").alias("start"),
-                                  F.col("session_end").alias("end"), "events")
-            redo = sessionize(old.join(touched, "customer_id", "left_semi").unionByName(fresh))
-            merged = previous.join(touched, "customer_id", "left_anti").unionByName(redo)
+            # only sessions within one gap of the new events can merge with them
+            gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+            reach = fresh.groupBy("customer_id").agg((F.min("start") - gap).alias("_lo"),
+                                                     (F.max("end") + gap).alias("_hi"))
+            near = ((F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi")))
+            tagged = previous.join(reach, "customer_id", "left").withColumn("_near", F.coalesce(near, F.lit(False)))
+            old = tagged.where("_near").select("customer_id", F.col("session_start").alias("start"),
+                                               F.col("session_end").alias("end"), "events")
+            redo = sessionize(old.unionByName(fresh))
+            merged = tagged.where(~F.col("_near")).select(*previous.columns).unionByName(redo)
         state.write(merged.select("customer_id", "session_start", "session_end", "events"), batch_id, touched_buckets)
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
