@@ -99,33 +99,38 @@ def product_recommendations(fact_sales: DataFrame, dim_customer: DataFrame, dim_
                             per_customer: int = 10, rank: int = 16, seed: int = 42) -> DataFrame:
     """Top products per current customer from implicit-feedback matrix factorisation (ALS).
 
-    Purchases of every version of a customer count for the customer's
-    current version.  ALS learns latent factors from which products are
+    Purchases of every version of a customer count for the customer.  ALS learns latent factors from which products are
     bought together by the same customers, and scores every product for
     every customer in blocks.
     """
     from pyspark.ml.recommendation import ALS
 
+    from starmart.operators.keys import assign_keys
+
     versions = dim_customer.select("customer_key", "customer_id")
-    current = dim_customer.filter(F.col("is_current")).select(F.col("customer_key").alias("user"), "customer_id")
+    current = dim_customer.filter(F.col("is_current")).select("customer_key", "customer_id")
+    # ALS takes int ids: number customers and products densely (surrogate keys are bigint)
+    users = assign_keys(current.select("customer_id").distinct(), "customer_id", "user", 0).checkpoint()
+    items = assign_keys(dim_product.select("product_key").distinct(), "product_key", "item", 0).checkpoint()
     bought = (fact_sales.select("customer_key", "product_key", "quantity")
               .join(versions, "customer_key", "inner")
-              .join(current, "customer_id", "inner")
-              .groupBy("user", F.col("product_key").alias("item"))
+              .join(users, "customer_id", "inner")
+              .join(items, "product_key", "inner")
+              .groupBy("user", "item")
               .agg(F.sum(F.greatest(F.col("quantity"), F.lit(0))).cast("float").alias("strength"))
-              .where(F.col("strength") > 0))
+              .where(F.col("strength") > 0)
+              .select(F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "strength"))
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(bought.select(F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
-                                  "strength"))
-    users = current.select(F.col("user").cast("int").alias("user"))
-    recs = (model.recommendForUserSubset(users, per_customer)
+    model = als.fit(bought)
+    recs = (model.recommendForUserSubset(users.select(F.col("user").cast("int").alias("user")), per_customer)
             .select("user", F.posexplode("recommendations").alias("_pos", "_rec"))
-            .select("user", (F.col("_pos") + 1).alias("rank"), F.col("_rec.item").cast("bigint").alias("product_key"),
-                    F.col("_rec.rating").cast("double").alias("score")))
-    return (recs.join(current.select(F.col("user").cast("int").alias("user"), "customer_id"), "user")
+            .select(F.col("user").cast("bigint").alias("user"), (F.col("_pos") + 1).alias("rank"),
+                    F.col("_rec.item").cast("bigint").alias("item"), F.col("_rec.rating").cast("double").alias("score")))
+    had = bought.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"),
+                        F.lit(True).alias("_had"))
+    return (recs.join(users, "user").join(items, "item")
             .join(dim_product.select("product_key", "product_id", "name"), "product_key", "inner")
-            .join(bought.select(F.col("user").cast("int").alias("user"), F.col("item").cast("bigint").alias("product_key"),
-                                F.lit(True).alias("_had")), ["user", "product_key"], "left")
+            .join(had, ["user", "item"], "left")
             .select("customer_id", "rank", "product_id", "name", F.round("score", 6).alias("score"),
                     F.coalesce("_had", F.lit(False)).alias("already_bought")))
