@@ -63,6 +63,7 @@ def search_relevance_ranked(dim_product: DataFrame, search: str, k1: float = 1.2
     n_docs, avg_len = int(stats["n"] or 0), float(stats["avg"] or 1.0)
     df_terms = (postings.where(F.col("term").isin(wanted))
                 .groupBy("term").agg(F.count(F.lit(1)).alias("_df")))
+    # one row per query term: bounded by the query, not the data
     hits = (postings.where(F.col("term").isin(wanted))
             .join(F.broadcast(df_terms), "term").join(doc_len, "product_key"))
     idf = F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("_df") + 0.5) / (F.col("_df") + 0.5))

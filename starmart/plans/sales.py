@@ -63,9 +63,14 @@ def with_range(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_SALES_COLUMNS, ops.sales_range(F.col("date_key")).alias("partition_name"))
 
 
+# The fact is stored in its six date ranges and, inside each range, by day: a load then
+# rewrites only the days holding rows it inserts or changes, however old they are.
+FACT_PARTITIONS = ["partition_name", "date_key"]
+
+
 def store_fact_sales(store: Store, fact: DataFrame) -> None:
-    """Write the fact in its date ranges, each range sorted by date_key."""
-    store.overwrite_partitions(with_range(fact), FACT, "partition_name", ["date_key"])
+    """Write the fact in its date ranges, one folder per day inside each range."""
+    store.overwrite_partitions(with_range(fact), FACT, FACT_PARTITIONS, ["transaction_id"])
 
 
 def read_fact_sales(store: Store) -> DataFrame:
@@ -123,13 +128,14 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     All or nothing by default: if any enriched row fails the load checks,
     nothing is written.  With ``quarantine=True`` failing rows go to
     ``quarantine/sales_raw`` with their reason and the rest load.  Only the
-    date ranges holding inserted or changed rows are rewritten.  A rerun of
+    days holding inserted or changed rows are rewritten.  A rerun of
     the same input finds every transaction unchanged and writes nothing.
     """
-    spark = store.spark
     started = dt.datetime.now(dt.timezone.utc)
     run = run_id or store.new_run()
     enriched = ops.sales_enrich(staging, dim_customer, dim_product, dim_location, start, end)
+    # Intermediates are staged copies: fixed once, cheap to reread, and never recomputed from a
+    # fact that the load is replacing.  All counts are taken before the fact is replaced.
     checked = store.stage(enriched.withColumn("reason", ops.load_reject_reason(enriched)), run, "checked")
     rejected = checked.filter(F.col("reason").isNotNull())
     n_rejected = rejected.count()
@@ -145,40 +151,38 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     differs = ~(F.col("quantity").eqNullSafe(F.col("_q")) & F.col("total_amount").eqNullSafe(F.col("_t")))
     # one probe of the stored transaction ids; the batch side is broadcast when small, so the
     # fact is scanned (transaction id, range, day, quantity, total only) without a shuffle
-    matched = store.stage(
-        fact.join(updates, "transaction_id", "inner")
-        .select("transaction_id", "partition_name", "date_key", differs.alias("_changed")), run, "matched")
+    matched = store.stage(fact.join(updates, "transaction_id", "inner")
+                          .select("transaction_id", "partition_name", "date_key", differs.alias("_changed")),
+                          run, "matched")
     base = current_max(fact, "sales_key")
-    fresh = store.stage(
-        with_range(assign_keys(resolved.join(matched.select("transaction_id").distinct(), "transaction_id",
-                                             "left_anti"), "transaction_id", "sales_key", base)),
-        run, "inserted")
+    fresh = store.stage(with_range(assign_keys(resolved.join(matched.select("transaction_id").distinct(),
+                                                             "transaction_id", "left_anti"),
+                                               "transaction_id", "sales_key", base)), run, "inserted")
 
+    n_inserted = fresh.count()
+    per_txn = matched.groupBy("transaction_id").agg(F.max(F.col("_changed").cast("int")).alias("_c"))
+    counts = per_txn.agg(F.sum("_c").alias("u"), F.count(F.lit(1)).alias("m")).first()
+    n_updated, n_matched = int(counts["u"] or 0), int(counts["m"] or 0)
     changed = matched.filter("_changed")
-    touched = sorted({r[0] for r in changed.select("partition_name").union(fresh.select("partition_name"))
-                      .distinct().collect()})
-    if touched:
+    days = sorted({r[0] for r in changed.select("date_key").union(fresh.select("date_key")).distinct().collect()})
+    # every stored day the batch matched, changed or not: a replayed batch refreshes these too
+    seen_days = sorted({r[0] for r in matched.select("date_key").union(fresh.select("date_key")).distinct().collect()})
+
+    if days:
         hit = F.col("_hit").isNotNull()
-        keep = fact.filter(F.col("partition_name").isin(touched))
+        keep = fact.filter(F.col("date_key").isin(days))
         merged = (keep.join(updates.withColumn("_hit", F.lit(True)), "transaction_id", "left")
                   .select(*[F.when(hit, F.col("_q")).otherwise(F.col(c)).alias(c)
                             if c == "quantity" else
                             F.when(hit, F.col("_t")).otherwise(F.col(c)).alias(c)
                             if c == "total_amount" else F.col(c) for c in FACT_SALES_COLUMNS],
                           "partition_name"))
+        # the new days land complete in staging before they replace the stored ones
         rewritten = store.stage(merged.unionByName(fresh.select(*FACT_SALES_COLUMNS, "partition_name")),
-                                run, "fact", ["partition_name"])
-        store.overwrite_partitions(rewritten, FACT, "partition_name", ["date_key"])
+                                run, "fact")
+        store.overwrite_partitions(rewritten, FACT, FACT_PARTITIONS, ["transaction_id"])
     if quarantine and n_rejected:
         rejected.write.mode("overwrite").parquet(store.path(f"quarantine/sales_raw/run_id={run}"))
-
-    n_inserted = fresh.count()
-    per_txn = matched.groupBy("transaction_id").agg(F.max(F.col("_changed").cast("int")).alias("_c"))
-    counts = per_txn.agg(F.sum("_c").alias("u"), F.count(F.lit(1)).alias("m")).first()
-    n_updated, n_matched = int(counts["u"] or 0), int(counts["m"] or 0)
-    days = sorted({r[0] for r in changed.select("date_key").union(fresh.select("date_key")).distinct().collect()})
-    # every stored day the batch matched, changed or not: a replayed batch refreshes these too
-    seen_days = sorted({r[0] for r in matched.select("date_key").union(fresh.select("date_key")).distinct().collect()})
     if log:
         store.log_run(run, process, started, n_inserted + n_matched + n_rejected, n_inserted, n_updated,
                       n_rejected, "SUCCESS")

@@ -2,7 +2,7 @@
 
 Layout under one root folder (shared storage on a cluster):
 
-* ``fact_sales/partition_name=<range>/``  the sales fact in its six date ranges
+* ``fact_sales/partition_name=<range>/date_key=<day>/``  the sales fact in its six date ranges, by day
 * ``agg_daily_sales/date_key=<day>/``      the daily rollup
 * ``dim_customer/``, ``dim_product/``      rewritten dimensions
 * ``fact_inventory/snapshot_date_key=<day>/``, ``fact_web_events/partition_name=<range>/``
@@ -94,18 +94,19 @@ class Store:
             jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
     # -- writes ------------------------------------------------------------
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str,
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str | list[str],
                              sort_cols: list[str] | None = None, files_per_partition: int | None = None) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
-        Rows are range-partitioned on (partition, sort columns) so a large
-        partition is written by many tasks, each file sorted.
+        Rows are range-partitioned on (partition columns, sort columns) so a
+        large partition is written by many tasks, each file sorted.
         """
         n = files_per_partition or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        keys = [partition_col] + (sort_cols or [])
+        parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+        keys = parts + (sort_cols or [])
         (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.path(name)))
+         .partitionBy(*parts).parquet(self.path(name)))
 
     def overwrite_partition(self, df: DataFrame, name: str, partition_col: str, value) -> None:
         """Replace one partition, clearing it when ``df`` is empty (static overwrite)."""
