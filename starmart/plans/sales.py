@@ -163,10 +163,13 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     per_txn = matched.groupBy("transaction_id").agg(F.max(F.col("_changed").cast("int")).alias("_c"))
     counts = per_txn.agg(F.sum("_c").alias("u"), F.count(F.lit(1)).alias("m")).first()
     n_updated, n_matched = int(counts["u"] or 0), int(counts["m"] or 0)
-    changed = matched.filter("_changed")
-    days = sorted({r[0] for r in changed.select("date_key").union(fresh.select("date_key")).distinct().collect()})
-    # every stored day the batch matched, changed or not: a replayed batch refreshes these too
-    seen_days = sorted({r[0] for r in matched.select("date_key").union(fresh.select("date_key")).distinct().collect()})
+    # days with inserted or changed rows, and every stored day the batch matched (changed or
+    # not: a replayed batch refreshes these too) -- one small distinct over the staged rows
+    day_rows = (matched.select("date_key", "_changed")
+                .unionByName(fresh.select("date_key", F.lit(True).alias("_changed")))
+                .groupBy("date_key").agg(F.max(F.col("_changed").cast("int")).alias("_c")).collect())
+    days = sorted(r[0] for r in day_rows if r[1])
+    seen_days = sorted(r[0] for r in day_rows)
 
     if days:
         hit = F.col("_hit").isNotNull()
