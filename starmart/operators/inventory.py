@@ -105,3 +105,32 @@ def inventory_value_by_location(snapshots, dim_product, dim_location, as_of) ->
                  F.count(F.when(F.col("stock_status") == "LOW_STOCK", 1)).alias("low_stock"),
                  F.sum("inventory_value").cast("decimal(25,2)").alias("stock_value"),
                  F.count(F.when(F.col("inventory_value").isNull(), 1)).alias("uncosted")))
+
+
+def days_of_cover(snapshots: DataFrame, dim_product: DataFrame, dim_location: DataFrame, fact_sales: DataFrame,
+                  as_of, window_days: int = 28) -> DataFrame:
+    """Today's available stock over the mean daily units sold at the same product and location.
+
+    The sales window is the ``window_days`` days ending on the latest stored
+    sale day on or before ``as_of``.  Days of cover is NULL without sales in
+    the window or without an available quantity.
+    """
+    import datetime as dt
+
+    last = fact_sales.where(F.col("date_key") <= day_key(as_of)).agg(F.max("date_key")).first()[0]
+    stock = todays_stock(snapshots, dim_product, dim_location, as_of)
+    if last is None:
+        units = stock.select("product_key", "location_key").limit(0).withColumn("units", F.lit(0).cast("bigint"))
+    else:
+        end = dt.date(last // 10000, last // 100 % 100, last % 100)
+        first = day_key(end - dt.timedelta(days=window_days - 1))
+        units = (fact_sales.where(F.col("date_key").between(first, last))
+                 .groupBy("product_key", "location_key").agg(F.sum("quantity").cast("bigint").alias("units")))
+    daily = (F.col("units").cast("decimal(20,0)") / F.lit(window_days)).cast("decimal(16,4)")
+    cover = F.when(F.col("units") > 0,
+                   F.round(F.col("quantity_available").cast("decimal(20,4)") / daily, 1)).cast("decimal(20,1)")
+    return (stock.join(units, ["product_key", "location_key"], "left")
+            .select("product_id", "location_id", "quantity_available", "stock_status",
+                    F.coalesce("units", F.lit(0)).cast("bigint").alias("units_sold_window"),
+                    F.coalesce(daily, F.lit(0)).cast("decimal(16,4)").alias("avg_daily_units"),
+                    cover.alias("days_of_cover")))

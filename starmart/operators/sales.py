@@ -159,3 +159,11 @@ def merge_sales(fact_sales: DataFrame, resolved: DataFrame, base_key: int | None
     inserted = (assign_keys(fresh, "transaction_id", "sales_key", base_key)
                 .select(*FACT_SALES_COLUMNS, F.lit("inserted").alias("_status")))
     return updated_rows.unionByName(inserted)
+
+
+def rejections_by_reason(enriched: DataFrame) -> DataFrame:
+    """Enriched staged rows a load would set aside, counted per first failing reason."""
+    return (enriched.withColumn("reason", load_reject_reason(enriched)).where(F.col("reason").isNotNull())
+            .groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("transaction_id").alias("transactions"),
+                 F.sum("total_amount").cast("decimal(22,2)").alias("total_amount")))

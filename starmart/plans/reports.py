@@ -394,3 +394,27 @@ SELECT CAST(strftime(date, '%Y%m%d') AS INT) AS date_key, date, CAST(year(date)
        CAST(quarter(date) AS INT) AS fiscal_quarter
 FROM days
 """
+
+
+def inventory_days_of_cover(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Today's stock per product and location against its recent daily sales rate."""
+    w = Warehouse(spark, base_dir)
+    return inv.days_of_cover(w.inventory_snapshots, w.dim_product, w.dim_location, w.fact_sales, as_of)
+
+
+INVENTORY_DAYS_OF_COVER_SQL = f"""
+WITH s AS ({_TODAYS_STOCK_SQL}),
+k AS (SELECT s.*, p.product_key, l.location_key FROM s JOIN dim_product p ON p.product_id = s.product_id
+      JOIN dim_location l ON l.location_id = s.location_id),
+last AS (SELECT max(date_key) AS d FROM fact_sales WHERE date_key <= 20250331),
+win AS (SELECT CAST(strftime(make_date(d // 10000, d // 100 % 100, d % 100) - INTERVAL 27 DAY, '%Y%m%d') AS INT) AS lo,
+               d AS hi FROM last),
+u AS (SELECT product_key, location_key, sum(quantity) AS units FROM fact_sales, win
+      WHERE date_key BETWEEN win.lo AND win.hi GROUP BY 1, 2)
+SELECT k.product_id, k.location_id, k.quantity_available, k.stock_status,
+       CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold_window,
+       CAST(round(coalesce(u.units, 0) / 28.0, 4) AS DECIMAL(16,4)) AS avg_daily_units,
+       CASE WHEN u.units > 0 THEN CAST(round(CAST(k.quantity_available AS DECIMAL(20,4))
+            / CAST(round(u.units / 28.0, 4) AS DECIMAL(16,4)), 1) AS DECIMAL(20,1)) END AS days_of_cover
+FROM k LEFT JOIN u ON u.product_key = k.product_key AND u.location_key = k.location_key
+"""

@@ -359,3 +359,23 @@ SELECT CASE WHEN bad.n > 0 THEN 'FAILED' ELSE 'SUCCESS' END AS status,
        CAST(bad.n AS BIGINT) AS rows_rejected
 FROM bad, c
 """
+
+
+def sales_load_rejections(spark: SparkSession, base_dir: str, start=QUARTER_START, end=QUARTER_END) -> DataFrame:
+    """Staged sales of the range that a load would quarantine, per reason: rows, transactions, amount."""
+    w = Warehouse(spark, base_dir)
+    return ops.rejections_by_reason(
+        ops.sales_enrich(w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end))
+
+
+SALES_LOAD_REJECTIONS_SQL = f"""
+WITH e AS ({SALES_ENRICH_SQL}),
+r AS (
+  SELECT *, CASE WHEN quantity <= 0 THEN 'quantity' WHEN unit_price < 0 THEN 'price'
+                 WHEN quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL THEN 'null'
+                 WHEN length(order_number) > 100 OR length(payment_method) > 50 THEN 'too_long' END AS reason
+  FROM e)
+SELECT reason, count(*) AS rows, count(DISTINCT transaction_id) AS transactions,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_amount
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
