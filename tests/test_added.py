@@ -11,3 +11,10 @@ from tests.compare import assert_same
 def test_matches_reference_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_version_history_matches_reference_sql(spark, request, which):
+    from starmart.plans import customers
+    base = request.getfixturevalue(which)
+    assert_same(customers.customer_version_history(spark, base), customers.CUSTOMER_VERSION_HISTORY_SQL, base)
