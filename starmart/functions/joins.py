@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,4 +40,7 @@ def collated_mapping(rows: DataFrame, row_col: str, dim: DataFrame, dim_col: str
     side = dim.select(F.col(dim_col).alias("_dim_value"), *carry)
     mapping = (values.join(side, collated(F.col("_value")) == collated(F.col("_dim_value")), "inner")
                .select(F.col("_value").alias(row_col), *carry))
+    # the size check and the join read the mapping once between them; lost blocks are
+    # recomputed from the same inputs
+    mapping = mapping.persist(StorageLevel.MEMORY_AND_DISK)
     return broadcast_if_small(mapping, max_rows)
