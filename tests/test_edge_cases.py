@@ -199,3 +199,12 @@ def test_numbering_spreads_hot_groups_and_matches_a_plain_window(spark):
     got = {r.k: r.n for r in number_within_groups(df, ["g"], order, "n", max_group_rows=50, num_partitions=6).collect()}
     want = {r.k: r.n for r in df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_identity_clusters_collapse_a_long_chain(spark):
+    from starmart.operators.identity import connected_labels
+    # a chain of 40 records, each sharing one value with the next, numbered from the far end
+    links = [(f"C{99 - i:03d}", f"v{i}") for i in range(40)] + [(f"C{99 - i:03d}", f"v{i - 1}") for i in range(1, 40)]
+    df = spark.createDataFrame(links, "customer_id string, value string")
+    labels = {r.customer_id: r.label for r in connected_labels(df).collect()}
+    assert set(labels.values()) == {"C060"} and len(labels) == 40
