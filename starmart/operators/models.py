@@ -49,8 +49,11 @@ def customer_kmeans_segments(dim_customer: DataFrame, fact_sales: DataFrame, as_
 
 
 def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizon: int = 28,
-                           history_days: int = 84) -> DataFrame:
-    """Daily revenue per product category for the ``horizon`` days after the last sale day.
+                           history_days: int = 84, as_of=None) -> DataFrame:
+    """Daily revenue per product category for the ``horizon`` days after ``as_of``.
+
+    Without ``as_of`` the forecast starts the day after the last stored
+    sale; the history window always ends at the last sale on or before it.
 
     Model per category: least-squares trend over the last ``history_days``
     days (days without sales count as zero) plus a day-of-week effect, the
@@ -58,7 +61,9 @@ def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizo
     without sales enter through closed-form sums, so no calendar is
     multiplied out.  Forecasts are floored at zero.
     """
-    last_key = fact_sales.agg(F.max("date_key")).first()[0]
+    limit_key = day_key(as_of) if as_of is not None else None
+    bounded = fact_sales if limit_key is None else fact_sales.where(F.col("date_key") <= limit_key)
+    last_key = bounded.agg(F.max("date_key")).first()[0]
     if last_key is None:
         return fact_sales.sparkSession.createDataFrame(
             [], "category string, forecast_date date, forecast_revenue decimal(22,2)")
@@ -83,7 +88,8 @@ def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizo
               .agg(F.sum(y).alias("dow_sy")))
     count_map = F.create_map(*[v for d, idx in dow_days.items() for v in (F.lit(d), F.lit(float(len(idx))))])
     xsum_map = F.create_map(*[v for d, idx in dow_days.items() for v in (F.lit(d), F.lit(float(sum(idx))))])
-    days = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon)))
+    origin = as_date(as_of) if as_of is not None else last
+    days = F.sequence(F.lit(origin + dt.timedelta(days=1)), F.lit(origin + dt.timedelta(days=horizon)))
     future = fit.select("category", "slope", "intercept", F.explode(days).alias("forecast_date"))
     future = future.withColumn("dow", F.dayofweek("forecast_date"))
     effect = ((F.coalesce(F.col("dow_sy"), F.lit(0.0))

@@ -72,12 +72,33 @@ def test_kmeans_segments_cover_current_customers(spark, sf001):
 
 
 def test_forecast_covers_next_four_weeks(spark, sf001):
+    import datetime as dt
     out = insights.daily_revenue_forecast(spark, sf001).collect()
     by_cat = defaultdict(set)
     for r in out:
         by_cat[r.category].add(r.forecast_date)
         assert r.forecast_revenue >= 0
-    assert by_cat and all(len(d) == 28 for d in by_cat.values())
+    expected = {dt.date(2025, 4, 1) + dt.timedelta(days=i) for i in range(28)}
+    assert by_cat and all(d == expected for d in by_cat.values())
+
+
+def test_forecast_follows_a_linear_trend_with_weekday_effect(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from starmart.operators.models import daily_revenue_forecast
+    start = dt.date(2025, 1, 1)
+    rows = []
+    for i in range(84):
+        d = start + dt.timedelta(days=i)
+        amount = Decimal(100 + i) + (Decimal(50) if d.isoweekday() == 6 else Decimal(0))
+        rows.append((i + 1, d.year * 10000 + d.month * 100 + d.day, 1, amount))
+    fact = spark.createDataFrame(rows, "sales_key bigint, date_key int, product_key bigint, total_amount decimal(12,2)")
+    prods = spark.createDataFrame([(1, "toys")], "product_key bigint, category string")
+    got = {r.forecast_date: float(r.forecast_revenue) for r in daily_revenue_forecast(fact, prods, horizon=7).collect()}
+    for d, v in got.items():
+        x = (d - start).days
+        base = 100 + x + (50 if d.isoweekday() == 6 else 0)
+        assert abs(v - base) < 8, (d, v, base)
 
 
 def test_recommendations_are_ranked_known_products(spark, sf001):
