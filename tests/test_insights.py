@@ -113,3 +113,62 @@ def test_recommendations_are_ranked_known_products(spark, sf001):
         recs.sort()
         assert [x[0] for x in recs] == list(range(1, len(recs) + 1))
         assert [x[1] for x in recs] == sorted((x[1] for x in recs), reverse=True)
+
+
+def _dims(spark, ids):
+    import datetime as dt
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i + 1, cid, f"n{i}", None, None, None, None, None, None, None, None, None, None,
+             dt.date(2024, 1, 1), None, True, 1, ts, ts) for i, cid in enumerate(ids)]
+    return spark.createDataFrame(rows, "customer_key bigint, customer_id string, name string, email string, "
+                                       "phone string, segment string, lifetime_value decimal(15,2), "
+                                       "acquisition_channel string, address_line1 string, city string, state string, "
+                                       "country string, postal_code string, effective_date date, expiry_date date, "
+                                       "is_current boolean, version int, created_at timestamp, updated_at timestamp")
+
+
+def test_kmeans_separates_clearly_different_customers(spark):
+    from decimal import Decimal
+    from starmart.operators.models import customer_kmeans_segments
+    ids = [f"C{i:02d}" for i in range(20)]
+    dims = _dims(spark, ids)
+    sales = []
+    key = 0
+    for i in range(20):
+        big = i < 10  # made-up spenders: ten frequent recent big buyers, ten rare old small ones
+        for j in range(30 if big else 1):
+            key += 1
+            sales.append((key, 20250320 if big else 20230801, i + 1, Decimal(500 if big else 5), f"O{key}"))
+    fact = spark.createDataFrame(sales, "sales_key bigint, date_key int, customer_key bigint, "
+                                        "total_amount decimal(12,2), order_number string").withColumn("quantity", F.lit(1))
+    got = {r.customer_id: r.segment for r in customer_kmeans_segments(dims, fact, "2025-03-31", k=2).collect()}
+    assert {got[c] for c in ids[:10]} == {1} and {got[c] for c in ids[10:]} == {0}
+
+
+def test_recommendations_follow_co_purchases(spark):
+    from starmart.operators.models import product_recommendations
+    ids = [f"C{i:02d}" for i in range(30)]
+    dims = _dims(spark, ids)
+    prods = spark.createDataFrame([(k, f"P{k}", f"item {k}") for k in range(1, 7)],
+                                  "product_key bigint, product_id string, name string")
+    sales = []
+    key = 0
+    for i in range(30):
+        # made-up baskets: customers 0-14 buy products 1 and 2 together, 15-29 buy 3 and 4;
+        # customer 0 never bought 2 and customer 15 never bought 4 (held out)
+        basket = [1, 2] if i < 15 else [3, 4]
+        if i == 0:
+            basket = [1]
+        if i == 15:
+            basket = [3]
+        for p in basket:
+            key += 1
+            sales.append((key, i + 1, p, 3))
+    fact = spark.createDataFrame(sales, "sales_key bigint, customer_key bigint, product_key bigint, quantity int")
+    recs = product_recommendations(fact, dims, prods, per_customer=2, rank=4)
+    top = {r.customer_id: r.product_id for r in recs.where("NOT already_bought").orderBy("rank").collect()
+           if r.customer_id in ("C00", "C15")}
+    first = {}
+    for r in recs.where("NOT already_bought").orderBy("customer_id", "rank").collect():
+        first.setdefault(r.customer_id, r.product_id)
+    assert first["C00"] == "P2" and first["C15"] == "P4", (first.get("C00"), first.get("C15"), top)
