@@ -101,3 +101,38 @@ def test_ranked_search_orders_by_relevance(spark, sf001):
     assert scores == sorted(scores, reverse=True)
     matched = {r.product_key for r in catalog.text_search(spark, sf001, "wireless charger").collect()}
     assert {r.product_key for r in rows} == matched
+
+
+def test_ranked_search_scores_match_a_direct_bm25(spark, sf001):
+    import math
+    from collections import Counter
+
+    import regex
+
+    from starmart.functions.text import STOP_WORDS
+    from starmart.sources import Warehouse
+
+    def toks(text):
+        found = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
+        return [t for t in found if len(t) >= 3 and t not in STOP_WORDS]
+
+    docs = {r.product_key: Counter(toks(r.name) + toks(r.description))
+            for r in Warehouse(spark, sf001).dim_product.collect()}
+    docs = {k: v for k, v in docs.items() if v}
+    n = len(docs)
+    avg = sum(sum(c.values()) for c in docs.values()) / n
+    query = ["wireless", "charger"]
+    df = {t: sum(1 for c in docs.values() if t in c) for t in query}
+    want = {}
+    for k, c in docs.items():
+        score = 0.0
+        for t in query:
+            if t in c:
+                idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                tf = c[t] * 2.2 / (c[t] + 1.2 * (1 - 0.75 + 0.75 * sum(c.values()) / avg))
+                score += idf * tf
+        if score:
+            want[k] = round(score, 6)
+    got = {r.product_key: r.relevance for r in catalog.search_relevance_ranked(spark, sf001, "wireless charger").collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-5 for k in want)
