@@ -172,3 +172,14 @@ def test_recommendations_follow_co_purchases(spark):
     for r in recs.where("NOT already_bought").orderBy("customer_id", "rank").collect():
         first.setdefault(r.customer_id, r.product_id)
     assert first["C00"] == "P2" and first["C15"] == "P4", (first.get("C00"), first.get("C15"), top)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_daily_sessions_within_five_percent(spark, request, which):
+    from starmart.plans import web
+    base = request.getfixturevalue(which)
+    events = Warehouse(spark, base).web_events.where(F.col("session_id").isNotNull())
+    exact = {r[0]: r[1] for r in events.groupBy(F.to_date("event_timestamp")).agg(F.countDistinct("session_id")).collect()}
+    got = {r.day: r.sessions_estimate for r in web.approx_daily_sessions(spark, base).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - v) <= 0.05 * v for d, v in exact.items())
