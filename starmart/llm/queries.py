@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, exact_dedup, language, mixing, neighbours, ngram_join, quality, secrets
+from starmart.llm import byte_bpe, exact_dedup, katz, language, mixing, neighbours, ngram_join, quality, secrets
 from starmart.sources import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -101,3 +101,12 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its group of near copies: 85 percent of their four-word shingles in common."""
     return ngram_join.near_duplicates(read_table(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is under a bigram model learned from nine documents out of ten."""
+    docs = read_table(spark, base_dir, "documents").withColumn("held_out", fold(10) == 0)
+    rows = katz.grams(docs, 2, "held_out")
+    model = katz.train(rows.where(~F.col("held_out")), 2)
+    return (katz.score(rows, model, "held_out")
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
