@@ -24,7 +24,7 @@ from starmart.llm.shingles import lists, mixed, shingle_sets
 from starmart.session import checkpoint_root
 
 # Minima that make a token; chance that a pair just at the threshold shares none.
-MINIMA, MISSED = 6, 1e-12
+MINIMA, MISSED = 7, 1e-9
 # Documents in a group at most, about; columns of the dense overlap matrix at a time.
 GROUP_ROWS, COLUMNS = 512, 4096
 PIECE = 1_000_000
