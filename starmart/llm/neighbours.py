@@ -93,12 +93,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     across = max(1, -(-distinct.count() // CANDIDATE_ROWS), min(spark.sparkContext.defaultParallelism, distinct.count() // 2048))
     down = max(1, -(-questions.count() // QUERY_ROWS))
     left = questions.select("query", F.col("embedding").alias("question"), F.size("embedding").alias("size"),
-                            F.pmod(F.xxhash64("query"), F.lit(down)).alias("row"),
+                            F.pmod(F.xxhash64("query"), F.lit(down)).cast("int").alias("row"),
                             F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("column"))
     right = distinct.select("ids", F.col("embedding").alias("candidate"), F.size("embedding").alias("size"),
                             F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("row"),
-                            F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(across)).alias("column"))
-    cell = ["size", "row", "column"]
+                            F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(across)).cast("int").alias("column"))
+    cell = ["size", "row", "column"]  # of the same types on both sides, else they never meet
 
     def meet(questions: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(questions) or not len(candidates):

@@ -131,20 +131,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two")
             .agg(F.min("doc_id").alias("doc"), F.min_by("tokens", "doc_id").alias("tokens")).checkpoint())
     tokens = sets.select("doc", F.explode(F.array_distinct("tokens")).alias("token"))
-    often = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    often = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("often"), F.min("doc").alias("leader"))
+             .where("often > 1").drop("often"))
     shared = tokens.join(often, "token").checkpoint()
-    # a document's group is its most frequent token; large groups are cut into parts
-    home = shared.groupBy("doc").agg(F.max_by("token", F.struct("often", "token")).alias("home"))
-    size = home.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("parts"))
-    groups = (home.join(size, "home")
+    # documents go to the smallest one that they share a token with; large groups are cut into parts
+    home = shared.groupBy("doc").agg(F.min("leader").alias("home"))
+    parts = home.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("parts"))
+    groups = (home.join(parts, "home")
               .select("doc", F.xxhash64("home", F.pmod(F.xxhash64("doc"), "parts")).alias("group"))).checkpoint()
-    matrix = shared.join(groups, "doc").select("token", "group").distinct()
-    others = matrix.withColumnRenamed("group", "other")
-    pairs = matrix.join(others, "token").where("group < other").select("group", "other").distinct()
-    alone = groups.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("other"))
-    cells = pairs.unionByName(alone).withColumn("cell", F.xxhash64("group", "other")).checkpoint()
-    opened = (cells.select("group", "cell").unionByName(cells.where("group != other").select(F.col("other").alias("group"), "cell"))
-              .join(groups, "group").select("doc", "cell"))
+    size = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    matrix = shared.join(groups, "doc").select("token", "group").distinct().join(size, "group")
+    # of two groups with a common token, the documents of the smaller one ask the larger one
+    larger = matrix.select("token", F.col("group").alias("opened"), F.col("size").alias("others"))
+    asks = (matrix.join(larger, "token").where(F.struct("size", "group") < F.struct("others", "opened"))
+            .select("group", "opened").distinct().join(groups, "group").select("doc", "opened")).checkpoint()
+    rounds = asks.groupBy("opened").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("rounds"))
+    asked = asks.join(rounds, "opened").select("doc", "opened", F.pmod(F.xxhash64("doc"), "rounds").alias("round"))
+    members = (groups.join(size, "group").join(rounds.withColumnRenamed("opened", "group"), "group", "left")
+               .where("size > 1 or rounds is not null")
+               .select("doc", F.col("group").alias("opened"), F.explode(F.sequence(F.lit(0), F.coalesce("rounds", F.lit(1)) - 1)).alias("round")))
+    opened = asked.unionByName(members).select("doc", F.xxhash64("opened", "round").alias("cell"))
     wanted = broadcast_if_small(groups.select(F.col("doc").alias("doc_id")))
     found = _sets(texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text"), words)
 
