@@ -8,9 +8,7 @@ collation key, so they still partition and shuffle like plain keys.
 
 from __future__ import annotations
 
-import unicodedata
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WAREHOUSE_COLLATION = "UNICODE_CI_AI_RTRIM"
@@ -21,14 +19,17 @@ def collated(col: Column | str) -> Column:
     return F.collate(F.col(col) if isinstance(col, str) else col, WAREHOUSE_COLLATION)
 
 
-def fold_text(value: str | None) -> str | None:
-    """Python form of the same rule, for per-row helpers inside pandas batches.
+def representatives(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``rows`` with the values of ``columns`` replaced so that equal means equal under the collation.
 
-    Canonical decomposition, combining marks dropped, case folded, trailing
-    spaces removed: the primary-strength comparison of the collation.
+    Of all distinct values in these columns that the collation calls equal,
+    the smallest stands for the others.  ``key`` must be unique; NULLs stay.
     """
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return stripped.casefold().rstrip(" ")
+    cells = (rows.select(key, F.posexplode(F.array(*columns)).alias("_at", "_value")).where(F.col("_value").isNotNull()))
+    values = cells.select("_value").distinct()
+    smallest = F.min("_value").over(Window.partitionBy(collated("_value")))
+    chosen = (cells.join(values.withColumn("_chosen", smallest), "_value")
+              .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_at", "_chosen"))).alias("_cells")))
+    return (rows.drop(*columns).join(chosen, key, "left")
+            .select(*[c for c in rows.columns if c not in columns],
+                    *[F.try_element_at("_cells", F.lit(i)).alias(c) for i, c in enumerate(columns)]))

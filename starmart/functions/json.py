@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 
 
 def parsed(doc: Column | str) -> Column:
-    return F.try_parse_json(F.col(doc) if isinstance(doc, str) else doc)
+    """The document as VARIANT; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is read inside a list
+    and inside an object: only a single whole value fits in both.
+    """
+    text = F.col(doc) if isinstance(doc, str) else doc
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.size(listed) == 1, F.try_variant_get(member, "$.v", "variant"))
+
+
+def invalid(doc: Column | str) -> Column:
+    """True for a text that is not one JSON value; NULL is no text."""
+    return (F.col(doc) if isinstance(doc, str) else doc).isNotNull() & parsed(doc).isNull()
 
 
 def value_at(doc: Column, path: str) -> Column:

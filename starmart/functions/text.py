@@ -7,6 +7,8 @@ words below are not indexed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,5 @@ def tokens(text: Column) -> Column:
 
 def query_tokens(text: str) -> list[str]:
     """Python tokenisation of a search string by the same rules."""
-    import regex
-
-    found = regex.findall(r"[\p{L}\p{N}]+", text.lower())
+    found = re.findall(r"[^\W_]+", text.lower())
     return [t for t in found if len(t) >= MIN_TOKEN_LENGTH and t not in STOP_WORDS]

@@ -63,7 +63,7 @@ def inventory_load_rows(snapshots: DataFrame, dim_product: DataFrame, dim_locati
                         .withColumn("reason", F.lit("unknown_location")))
     loaded = known.select(*COUNT_KEY, "inventory_key", "quantity_on_hand", "quantity_reserved",
                           "quantity_available", "reorder_point", "reorder_quantity", "unit_cost",
-                          "inventory_value", "last_count_date")
+                          "inventory_value", "last_count_date", "created_at")
     return loaded, unknown_product.unionByName(unknown_location)
 
 

@@ -49,25 +49,27 @@ def customer_kmeans_segments(dim_customer: DataFrame, fact_sales: DataFrame, as_
 
 
 def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizon: int = 28,
-                           history_days: int = 84, as_of=None) -> DataFrame:
+                           history_days: int | None = None, as_of=None) -> DataFrame:
     """Daily revenue per product category for the ``horizon`` days after ``as_of``.
 
     Without ``as_of`` the forecast starts the day after the last stored
     sale; the history window always ends at the last sale on or before it.
 
     Model per category: least-squares trend over the last ``history_days``
-    days (days without sales count as zero) plus a day-of-week effect, the
+    days, or over the whole history (days without sales count as zero) plus a day-of-week effect, the
     mean residual of each weekday.  All sums are grouped aggregates; days
     without sales enter through closed-form sums, so no calendar is
     multiplied out.  Forecasts are floored at zero.
     """
     limit_key = day_key(as_of) if as_of is not None else None
     bounded = fact_sales if limit_key is None else fact_sales.where(F.col("date_key") <= limit_key)
-    last_key = bounded.agg(F.max("date_key")).first()[0]
+    first_key, last_key = bounded.agg(F.min("date_key"), F.max("date_key")).first()
     if last_key is None:
         return fact_sales.sparkSession.createDataFrame(
             [], "category string, forecast_date date, forecast_revenue decimal(22,2)")
     last = dt.date(last_key // 10000, last_key // 100 % 100, last_key % 100)
+    if history_days is None:
+        history_days = max(14, (last - dt.date(first_key // 10000, first_key // 100 % 100, first_key % 100)).days + 1)
     first = last - dt.timedelta(days=history_days - 1)
     n = history_days
     sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
@@ -97,7 +99,8 @@ def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizo
               / count_map[F.col("dow")])
     xf = F.datediff("forecast_date", F.lit(first)).cast("double")
     value = F.greatest(F.col("intercept") + F.col("slope") * xf + effect, F.lit(0.0))
-    return (future.join(by_dow, ["category", "dow"], "left")
+    by_dow = by_dow.select(F.col("category").alias("_category"), F.col("dow").alias("_dow"), "dow_sy")
+    return (future.join(by_dow, F.col("category").eqNullSafe(F.col("_category")) & (F.col("dow") == F.col("_dow")), "left")
             .select("category", "forecast_date", value.cast("decimal(22,2)").alias("forecast_revenue")))
 
 

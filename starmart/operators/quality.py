@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions import json as js
 from starmart.functions.collation import collated
 from starmart.functions.joins import broadcast_if_small
 from starmart.schemas import (CALENDAR_END, CALENDAR_START, SALES_RAW_LENGTHS, SALES_RAW_REQUIRED,
@@ -23,7 +24,7 @@ def _column_findings(df: DataFrame, table: str, row_id: str, required: list[str]
     checks: list[tuple[str, str, Column]] = []
     checks += [(c, "null", F.col(c).isNull()) for c in required]
     checks += [(c, "too_long", F.length(c) > n) for c, n in lengths.items()]
-    checks += [(c, "invalid_json", F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull()) for c in json_cols]
+    checks += [(c, "invalid_json", js.invalid(c)) for c in json_cols]
     found = F.array(*[F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem")))
                       for c, p, cond in checks])
     return (df.select(F.col(row_id).cast("string").alias("row_id"),

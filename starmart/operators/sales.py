@@ -38,14 +38,19 @@ def sales_range(date_key: Column) -> Column:
 
 
 def sales_enrich(staging: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                 dim_location: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Staged sales of [start, end] resolved to surrogate keys, with cost and profit.
+                 dim_location: DataFrame, start: dt.date | str | None = None,
+                 end: dt.date | str | None = None) -> DataFrame:
+    """Staged sales of [start, end], or from all order dates, resolved to surrogate keys, with cost and profit.
 
     Natural keys match under the warehouse collation; rows without a current
     customer, a product or a location are dropped.  Cost is the product's
     present unit cost times quantity.
     """
-    staged = staging.filter(F.col("order_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    staged = staging
+    if start is not None:
+        staged = staged.filter(F.col("order_date") >= F.lit(as_date(start)))
+    if end is not None:
+        staged = staged.filter(F.col("order_date") <= F.lit(as_date(end)))
     customers = dim_customer.filter(F.col("is_current")).select("customer_id", "customer_key")
     products = dim_product.select("product_id", "product_key", F.col("unit_cost").alias("_unit_cost"))
     locations = dim_location.select("location_id", "location_key")

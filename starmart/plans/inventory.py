@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,27 @@ LOADED_COLUMNS = ["snapshot_date_key", "product_key", "location_key", "inventory
 def load_inventory(store: Store, snapshots: DataFrame, dim_product: DataFrame, dim_location: DataFrame) -> dict:
     """Store resolved counts by snapshot day; unknown references go to quarantine.
 
-    Days present in the input are replaced whole, so reloading the same
-    counts gives the same table.  Returns counts of loaded, quarantined and
+    A day's stored counts are merged with the arriving ones by their latest
+    ``created_at``, so a partial reload keeps the rest of the day.  Returns counts of loaded, quarantined and
     replaced (superseded recount) rows.
     """
     run = store.new_run()
     loaded, quarantined = ops.inventory_load_rows(snapshots, dim_product, dim_location)
+    started = dt.datetime.now(dt.timezone.utc)
     staged = store.stage(loaded, run, "loaded")
+    if store.exists(INVENTORY_FACT):
+        days = [r[0] for r in staged.select("snapshot_date_key").distinct().collect()]
+        both = store.read(INVENTORY_FACT).where(F.col("snapshot_date_key").isin(days)).unionByName(staged)
+        latest = F.max_by(F.struct(*staged.columns), F.struct("created_at", "inventory_key")).alias("_row")
+        staged = store.stage(both.groupBy(*ops.COUNT_KEY).agg(latest).select("_row.*"), run, "merged")
     store.overwrite_partitions(staged, INVENTORY_FACT, "snapshot_date_key", ["product_key", "location_key"])
     q = store.stage(quarantined, run, "quarantine")
-    q.write.mode("overwrite").parquet(store.path("quarantine/inventory_snapshots"))
+    store.quarantine(q, "inventory_snapshots", run)
     replaced = (snapshots.groupBy(*ops.COUNT_KEY).agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.sum(F.col("n") - 1)).first()[0] or 0)
     outcome = {"loaded": staged.count(), "quarantined": q.count(), "replaced_recounts": int(replaced)}
+    store.log_run(run, "inventory_load", started, sum(outcome.values()), outcome["loaded"], outcome["replaced_recounts"],
+                  outcome["quarantined"], "SUCCESS")
     store.drop_run(run)
     return outcome
 

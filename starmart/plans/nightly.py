@@ -73,7 +73,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE, st
                                      process="nightly_refresh")
     fact = sales_plans.read_fact_sales(store)
     sales_plans.refresh_rollup_days(store, fact, sorted(set(outcome.touched_days) | set(outcome.matched_days)))
-    dim = store.read("dim_customer") if store.exists("dim_customer") else w.dim_customer
+    dim = customer_plans.standing_customers(store, w.dim_customer)
     refreshed, _ = customer_plans.refresh_lifetime_values(store, dim, fact, dt.datetime.now(dt.timezone.utc))
     return reports.customer_segmentation(refreshed, fact, as_of)
 

@@ -14,7 +14,7 @@ from starmart.operators import sales as ops
 from starmart.functions.joins import broadcast_if_small
 from starmart.operators.keys import assign_keys, current_max
 from starmart.plans.store import Store
-from starmart.schemas import FACT_SALES_COLUMNS
+from starmart.schemas import FACT_SALES_COLUMNS, STORED_FACT_COLUMNS
 from starmart.session import new_run_dir
 from starmart.sources import Warehouse
 
@@ -60,7 +60,7 @@ def sales_upsert(spark: SparkSession, base_dir: str, start=HISTORY_START, end=HI
 # -- stored fact -----------------------------------------------------------
 
 def with_range(fact: DataFrame) -> DataFrame:
-    return fact.select(*FACT_SALES_COLUMNS, ops.sales_range(F.col("date_key")).alias("partition_name"))
+    return fact.select(*STORED_FACT_COLUMNS, ops.sales_range(F.col("date_key")).alias("partition_name"))
 
 
 # The fact is stored in its six date ranges and, inside each range, by day: a load then
@@ -74,7 +74,7 @@ def store_fact_sales(store: Store, fact: DataFrame) -> None:
 
 
 def read_fact_sales(store: Store) -> DataFrame:
-    return store.read(FACT).select(*FACT_SALES_COLUMNS, "partition_name")
+    return store.read(FACT).select(*STORED_FACT_COLUMNS, "partition_name")
 
 
 def range_summary(fact: DataFrame) -> DataFrame:
@@ -121,9 +121,12 @@ def outcome_frame(spark: SparkSession, o: LoadOutcome) -> DataFrame:
 
 
 def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-               dim_location: DataFrame, start, end, quarantine: bool = False,
-               run_id: str | None = None, process: str = "sales_load", log: bool = True) -> LoadOutcome:
-    """Load staged sales of [start, end] into the stored fact.
+               dim_location: DataFrame, start=None, end=None, quarantine: bool = False,
+               run_id: str | None = None, process: str = "sales_load", log: bool = True,
+               seed: DataFrame | None = None) -> LoadOutcome:
+    """Load staged sales of [start, end] (of all order dates without them) into the stored fact.
+
+    A store without a fact starts from ``seed``, once the batch has passed its checks.
 
     All or nothing by default: if any enriched row fails the load checks,
     nothing is written.  With ``quarantine=True`` failing rows go to
@@ -143,6 +146,8 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
         store.drop_run(run)
         return LoadOutcome("FAILED", rows_rejected=n_rejected)
 
+    if seed is not None and not store.exists(FACT):
+        store_fact_sales(store, seed)
     fact = read_fact_sales(store)
     resolved = store.stage(ops.resolve_enriched(checked.filter(F.col("reason").isNull()).drop("reason")),
                            run, "resolved")
@@ -155,9 +160,10 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
                           .select("transaction_id", "partition_name", "date_key", differs.alias("_changed")),
                           run, "matched")
     base = current_max(fact, "sales_key")
-    fresh = store.stage(with_range(assign_keys(resolved.join(matched.select("transaction_id").distinct(),
-                                                             "transaction_id", "left_anti"),
-                                               "transaction_id", "sales_key", base)), run, "inserted")
+    new = (assign_keys(resolved.join(matched.select("transaction_id").distinct(), "transaction_id", "left_anti"),
+                       "transaction_id", "sales_key", base)
+           .withColumns({"shipping_method": F.lit(None).cast("string"), "created_at": F.lit(started).cast("timestamp")}))
+    fresh = store.stage(with_range(new), run, "inserted")
 
     n_inserted = fresh.count()
     per_txn = matched.groupBy("transaction_id").agg(F.max(F.col("_changed").cast("int")).alias("_c"))
@@ -178,14 +184,14 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
                   .select(*[F.when(hit, F.col("_q")).otherwise(F.col(c)).alias(c)
                             if c == "quantity" else
                             F.when(hit, F.col("_t")).otherwise(F.col(c)).alias(c)
-                            if c == "total_amount" else F.col(c) for c in FACT_SALES_COLUMNS],
+                            if c == "total_amount" else F.col(c) for c in STORED_FACT_COLUMNS],
                           "partition_name"))
         # the new days land complete in staging before they replace the stored ones
-        rewritten = store.stage(merged.unionByName(fresh.select(*FACT_SALES_COLUMNS, "partition_name")),
+        rewritten = store.stage(merged.unionByName(fresh.select(*STORED_FACT_COLUMNS, "partition_name")),
                                 run, "fact")
         store.overwrite_partitions(rewritten, FACT, FACT_PARTITIONS, ["transaction_id"])
     if quarantine and n_rejected:
-        rejected.write.mode("overwrite").parquet(store.path(f"quarantine/sales_raw/run_id={run}"))
+        store.quarantine(rejected, "sales_raw", run)
     if log:
         store.log_run(run, process, started, n_inserted + n_matched + n_rejected, n_inserted, n_updated,
                       n_rejected, "SUCCESS")
@@ -193,28 +199,20 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     return LoadOutcome("SUCCESS", n_inserted, n_updated, n_matched - n_updated, n_rejected, days, seen_days)
 
 
-def _seeded_store(spark: SparkSession, base_dir: str, job: str, store_root: str | None) -> tuple[Store, Warehouse]:
-    store = Store(spark, store_root or new_run_dir(spark, job))
-    w = Warehouse(spark, base_dir)
-    if not store.exists(FACT):
-        store_fact_sales(store, w.fact_sales)
-    return store, w
-
-
 def sales_load(spark: SparkSession, base_dir: str, start=QUARTER_START, end=QUARTER_END,
                store_root: str | None = None) -> DataFrame:
     """All-or-nothing load of a date range; one outcome row."""
-    store, w = _seeded_store(spark, base_dir, "sales_load", store_root)
-    outcome = load_sales(store, w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end)
+    store, w = Store(spark, store_root or new_run_dir(spark, "sales_load")), Warehouse(spark, base_dir)
+    outcome = load_sales(store, w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end, seed=w.fact_sales)
     return outcome_frame(spark, outcome)
 
 
 def sales_load_quarantine(spark: SparkSession, base_dir: str, start=QUARTER_START, end=QUARTER_END,
                           store_root: str | None = None) -> DataFrame:
     """Load with failing rows set aside; returns the resulting fact table."""
-    store, w = _seeded_store(spark, base_dir, "sales_load_quarantine", store_root)
+    store, w = Store(spark, store_root or new_run_dir(spark, "sales_load_quarantine")), Warehouse(spark, base_dir)
     load_sales(store, w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end,
-               quarantine=True, process="sales_load_quarantine")
+               quarantine=True, process="sales_load_quarantine", seed=w.fact_sales)
     return read_fact_sales(store).select(*FACT_SALES_COLUMNS)
 
 
@@ -233,7 +231,8 @@ def refresh_rollup_days(store: Store, fact: DataFrame, days: list[int]) -> int:
     if not days:
         return 0
     rows = metrics.daily_aggregates(fact.filter(F.col("date_key").isin(days)))
-    staged = store.stage(rows, store.new_run(), "rollup")
+    run = store.new_run()
+    staged = store.stage(rows, run, "rollup")
     present = {r[0] for r in staged.select("date_key").distinct().collect()}
     if present:
         store.overwrite_partitions(staged.filter(F.col("date_key").isin(sorted(present))), ROLLUP, "date_key",
@@ -241,7 +240,9 @@ def refresh_rollup_days(store: Store, fact: DataFrame, days: list[int]) -> int:
     empty = staged.limit(0)
     for day in sorted(set(days) - present):
         store.overwrite_partition(empty, ROLLUP, "date_key", day)
-    return staged.count()
+    created = staged.count()
+    store.drop_run(run)
+    return created
 
 
 def read_rollup(store: Store) -> DataFrame:
@@ -267,7 +268,9 @@ def daily_aggregates_refresh(spark: SparkSession, base_dir: str, day=dt.date(202
     if not (CALENDAR[0] <= d <= CALENDAR[1]):
         return read_rollup(store).limit(0)
     key = day_key(d)
-    refresh_rollup_days(store, fact, [key])
+    started = dt.datetime.now(dt.timezone.utc)
+    aggregates_created = refresh_rollup_days(store, fact, [key])
+    store.log_run(store.new_run(), "daily_aggregates_refresh", started, aggregates_created, aggregates_created, 0, 0, "SUCCESS")
     return read_rollup(store).filter(F.col("date_key") == key)
 
 

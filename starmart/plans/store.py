@@ -4,7 +4,7 @@ Layout under one root folder (shared storage on a cluster):
 
 * ``fact_sales/partition_name=<range>/date_key=<day>/``  the sales fact in its six date ranges, by day
 * ``agg_daily_sales/date_key=<day>/``      the daily rollup
-* ``dim_customer/``, ``dim_product/``      rewritten dimensions
+* ``dim_customer/version-<n>/``, ``dim_product/version-<n>/``  dimensions, the latest complete version counts
 * ``fact_inventory/snapshot_date_key=<day>/``, ``fact_web_events/partition_name=<range>/``
 * ``audit_log/``, ``etl_log/``             append-only logs
 * ``quarantine/<table>/``                  rows set aside by loads, with their reason
@@ -39,6 +39,10 @@ ETL_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Folders of a table that is replaced whole, by version number.
+VERSION = "version-"
+
+
 def _local(path: str) -> str | None:
     if path.startswith("file:"):
         return path[len("file:"):]
@@ -64,7 +68,16 @@ class Store:
         return fs.exists(jpath)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A stored table; of one that is replaced whole, the latest complete version."""
+        version = self._version(name)
+        return self.spark.read.parquet(self.path(name) + (f"/{VERSION}{version}" if version else ""))
+
+    def _version(self, name: str) -> int:
+        """Number of the latest version of ``name`` that was written to its end; 0 if it has none."""
+        jvm = self.spark.sparkContext._jvm
+        done = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{VERSION}*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return max((int(f.getPath().getParent().getName()[len(VERSION):]) for f in found or []), default=0)
 
     # -- staging -----------------------------------------------------------
     def new_run(self) -> str:
@@ -114,7 +127,16 @@ class Store:
         df.drop(partition_col).write.mode("overwrite").parquet(target)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Write ``df`` as the table's next version; readers stay with the last one until it is complete."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{VERSION}{self._version(name) + 1}")
+
+    def quarantine(self, rejected: DataFrame, table: str, run_id: str) -> None:
+        """Keep rejected rows that no other run has set aside before."""
+        name = f"quarantine/{table}"
+        if self.exists(name):
+            others = self.read(name).where(F.col("run_id") != run_id)
+            rejected = rejected.exceptAll(others.select(*rejected.columns))
+        rejected.write.mode("overwrite").parquet(f"{self.path(name)}/run_id={run_id}")
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))

@@ -81,14 +81,16 @@ TABLES: dict[str, str] = {
     "products": PRODUCTS,
 }
 
-# Stored fact columns that the loads write (shipping_method is never loaded
-# from staging, created_at is stamped on insert).
+# Fact columns that the loads compute; the stored fact has two more: shipping_method,
+# which staging does not carry, and created_at, stamped on insert.
 FACT_SALES_COLUMNS = [
     "sales_key", "transaction_id", "date_key", "customer_key", "product_key", "location_key",
     "quantity", "unit_price", "discount_amount", "tax_amount", "total_amount",
     "cost_amount", "profit_amount", "order_number", "payment_method",
 ]
 
+STORED_FACT_COLUMNS = [*FACT_SALES_COLUMNS, "shipping_method", "created_at"]
+
 # Declared maximum string lengths, in characters.
 SALES_RAW_LENGTHS = {
     "transaction_id": 100, "order_number": 100,

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # splits skewed join partitions and coalesces small shuffle partitions.
 WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -26,6 +26,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
+        # days and hours are those of UTC, and repeated JSON members are valid, in any session
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.base_dir = base_dir
 
     def table(self, name: str) -> DataFrame:

@@ -33,8 +33,7 @@ def stream_sales_refresh(spark: SparkSession, landing_dir: str, fact_sales: Data
             return
         started = dt.datetime.now(dt.timezone.utc)
         outcome = sales_plans.load_sales(store, batch, dim_customer, dim_product, dim_location,
-                                         sales_plans.HISTORY_START, sales_plans.HISTORY_END, quarantine=True,
-                                         run_id=run, process="stream_sales_refresh", log=False)
+                                         quarantine=True, run_id=run, process="stream_sales_refresh", log=False)
         days = sorted(set(outcome.touched_days) | set(outcome.matched_days))
         sales_plans.refresh_rollup_days(store, sales_plans.read_fact_sales(store), days)
         # logged last: a batch counts as done only once its rollup days are rebuilt
