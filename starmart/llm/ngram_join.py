@@ -100,7 +100,7 @@ def _summaries(docs: DataFrame, words: int, tokens: int) -> DataFrame:
                 digest[1, full] = np.add.reduceat(mixed(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)), starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes.astype(np.int64)), *(pa.array(d.view(np.int64)) for d in digest),
-                 lists(out.ravel(), np.where(sizes > 0, tokens, tokens))], ["doc_id", "n_shingles", "one", "two", "tokens"])
+                 lists(out.ravel(), np.full(len(sizes), tokens))], ["doc_id", "n_shingles", "one", "two", "tokens"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, one long, two long, tokens array<long>")
 
