@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, exact_dedup, katz, language, mixing, neighbours, ngram_join, quality, secrets
+from starmart.llm import byte_bpe, exact_dedup, katz, language, mixing, neighbours, ngram_join, quality, secrets, surrogates
 from starmart.sources import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -74,6 +75,12 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def pseudonymous_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data; a key of its own for each run unless one is given."""
+    found = surrogates.replace_personal(read_table(spark, base_dir, "documents"), key or uuid.uuid4().hex)
+    return found.select("doc_id", "n_personal", "text")
+
+
 def document_secrets(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every document holds secrets."""
     tokens = byte_bpe.read_ranks(spark, ranks_path(tokenizer_dir))
