@@ -46,22 +46,16 @@ def purchase_rank(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def sales_customer_version_asof(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each sale with the customer version valid on its date and whether it was stored against it.
 
-    An equi-join on customer_id with a date-range condition; versions per
-    customer are few, and a customer with many sales is split across tasks
-    by AQE's skew-join handling.
+    Every customer key carries all versions of its customer, which are few, so
+    the sales are joined once and pick their version from the array.
     """
-    ids = dim_customer.select("customer_key", "customer_id")
-    sales = (fact_sales.select("sales_key", "customer_key", "date_key")
-             .join(ids, "customer_key", "inner")
+    version = F.struct("version", F.col("customer_key").alias("key"), "effective_date", "expiry_date")
+    versions = dim_customer.groupBy("customer_id").agg(F.collect_list(version).alias("_versions"))
+    keys = dim_customer.select("customer_key", "customer_id").join(versions, "customer_id", "left")
+    sales = (fact_sales.select("sales_key", "customer_key", "date_key").join(keys, "customer_key", "inner")
              .withColumn("_day", date_from_key("date_key")))
-    versions = dim_customer.select("customer_id", F.col("customer_key").alias("_vkey"), "version",
-                                   "effective_date", "expiry_date")
-    valid = ((versions.effective_date <= sales._day)
-             & (versions.expiry_date.isNull() | (sales._day < versions.expiry_date)))
-    candidates = (sales.join(versions, (sales.customer_id == versions.customer_id) & valid, "inner")
-                  .groupBy("sales_key")
-                  .agg(F.max_by("_vkey", "version").alias("asof_customer_key")))
-    return (sales.join(candidates, "sales_key", "left")
-            .select("sales_key", "customer_id", F.col("customer_key").alias("stored_customer_key"),
-                    "asof_customer_key",
+    valid = F.filter("_versions", lambda v: (v["effective_date"] <= F.col("_day"))
+                     & (v["expiry_date"].isNull() | (F.col("_day") < v["expiry_date"])))
+    return (sales.withColumn("asof_customer_key", F.array_max(valid)["key"])
+            .select("sales_key", "customer_id", F.col("customer_key").alias("stored_customer_key"), "asof_customer_key",
                     (F.col("asof_customer_key") == F.col("customer_key")).alias("matches")))

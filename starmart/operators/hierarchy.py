@@ -57,34 +57,23 @@ def hierarchy_levels(employees: DataFrame) -> DataFrame:
 def hierarchy_headcount(employees: DataFrame) -> DataFrame:
     """Direct and total reports of every reachable employee.
 
-    Totals fold bottom-up one level at a time: a manager's total is the sum
-    over its direct reports of one plus their totals.
+    After round k an employee's count covers the 2**k levels from their own
+    down; each round adds the counts of those 2**k levels below, so the number
+    of rounds grows with the logarithm of the depth.
     """
     levels = hierarchy_levels(employees).select("id", "manager_id", "level").checkpoint()
-    deepest = levels.agg(F.max("level")).first()[0]
-    if deepest is None:
-        return levels.select("id", "level", F.lit(0).cast("bigint").alias("direct_reports"),
-                             F.lit(0).cast("bigint").alias("total_reports"))
-    done = []
-    below = None
-    for level in range(deepest, 0, -1):
-        nodes = levels.where(F.col("level") == level)
-        if below is None:
-            stats = nodes.select("id", "manager_id", "level", F.lit(0).cast("bigint").alias("direct_reports"),
-                                 F.lit(0).cast("bigint").alias("total_reports"))
-        else:
-            rolled = (below.groupBy(F.col("manager_id").alias("id"))
-                      .agg(F.count(F.lit(1)).alias("_direct"), F.sum(F.col("total_reports") + 1).alias("_total")))
-            stats = (nodes.join(rolled, "id", "left")
-                     .select("id", "manager_id", "level",
-                             F.coalesce("_direct", F.lit(0)).cast("bigint").alias("direct_reports"),
-                             F.coalesce("_total", F.lit(0)).cast("bigint").alias("total_reports")))
-        below = stats.checkpoint()
-        done.append(below)
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select("id", F.col("level").cast("int"), "direct_reports", "total_reports")
+    direct = levels.groupBy(F.col("manager_id").alias("id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    covered = levels.select("id", F.lit(1).cast("bigint").alias("people"))
+    above = levels.where(F.col("manager_id").isNotNull()).select("id", F.col("manager_id").alias("above")).checkpoint()
+    while not above.isEmpty():
+        more = above.join(covered, "id").groupBy(F.col("above").alias("id")).agg(F.sum("people").alias("_more"))
+        covered = (covered.join(more, "id", "left")
+                   .select("id", (F.col("people") + F.coalesce("_more", F.lit(0))).alias("people")).checkpoint())
+        further = above.select(F.col("id").alias("above"), F.col("above").alias("_further"))
+        above = above.join(further, "above").select("id", F.col("_further").alias("above")).checkpoint()
+    return (levels.join(covered, "id").join(direct, "id", "left")
+            .select("id", F.col("level").cast("int"), F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
+                    (F.col("people") - 1).alias("total_reports")))
 
 
 def hierarchy_anomalies(employees: DataFrame) -> DataFrame:

@@ -55,5 +55,4 @@ def stream_inventory_alerts(spark: SparkSession, landing_dir: str, store_root: s
         store.drop_run(run)
 
     run_until_caught_up(latest, handle, checkpoint_dir, "stream_inventory_alerts", output_mode="update")
-    final = state.current(1 << 62)
-    return final.select(*COUNT_KEY, "stock_status", "quantity_available")
+    return state.final("snapshot_date_key int, product_key bigint, location_key bigint, stock_status string, quantity_available int")

@@ -113,6 +113,12 @@ class BucketedState:
             out = out.unionByName(p)
         return out
 
+    def final(self, schema: str) -> DataFrame:
+        """The state after all batches with the columns of ``schema``; no rows when nothing has arrived yet."""
+        found = self.current(1 << 62)
+        empty = self.store.spark.createDataFrame([], schema)
+        return empty if found is None else found.select(*empty.columns)
+
     def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
         """Store ``df``, the full new content of ``buckets``, as this batch's version of them.
 

@@ -75,7 +75,10 @@ def stream_event_type_counts(spark: SparkSession, landing_dir: str, store_root:
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
                         "stream_event_type_counts")
-    return latest_snapshot_before(store, COUNTS, 1 << 62)
+    counts = latest_snapshot_before(store, COUNTS, 1 << 62)
+    if counts is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, event_type string, events bigint")
+    return counts
 
 
 # -- sessions ------------------------------------------------------------------
@@ -131,8 +134,7 @@ def stream_session_windows(spark: SparkSession, landing_dir: str, store_root: st
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
                         "stream_session_windows")
-    final = state.current(1 << 62)
-    return final.select("customer_id", "session_start", "session_end", "events")
+    return state.final("customer_id string, session_start timestamp, session_end timestamp, events bigint")
 
 
 # -- sliding top products ------------------------------------------------------
@@ -183,4 +185,4 @@ def stream_top_products_sliding(spark: SparkSession, landing_dir: str, store_roo
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
                         "stream_top_products_sliding")
-    return top_per_window(state.current(1 << 62))
+    return top_per_window(state.final("window_start timestamp, product_id string, views bigint"))
