@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_date, date_from_key, day_key
@@ -105,41 +106,72 @@ def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizo
 
 
 def product_recommendations(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                            per_customer: int = 10, rank: int = 16, seed: int = 42) -> DataFrame:
-    """Top products per current customer from implicit-feedback matrix factorisation (ALS).
-
-    Purchases of every version of a customer count for the customer.  ALS learns latent factors from which products are
-    bought together by the same customers, and scores every product for
-    every customer in blocks.
+                            per_customer: int = 10, rank: int = 16, probes: int = 3, seed: int = 42) -> DataFrame:
+    """Active products that each current customer has not bought yet, best first.
+
+    Matrix factorisation (ALS) learns from which products the same customers buy, whatever
+    version of the customer did.  Products with similar factors are grouped, about as
+    many groups as products in a group, and a customer's scores are worked out only in the
+    ``probes`` groups that suit the customer best.  Customers for whom this finds
+    nothing, as those without purchases, get the best sellers of their segment, with units relative to the first as score.
     """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
     from pyspark.ml.recommendation import ALS
 
     from starmart.operators.keys import assign_keys
 
     versions = dim_customer.select("customer_key", "customer_id")
-    current = dim_customer.filter(F.col("is_current")).select("customer_key", "customer_id")
+    current = dim_customer.filter(F.col("is_current")).groupBy("customer_id").agg(F.min(F.lower(F.rtrim("segment"))).alias("segment"))
     # ALS takes int ids: number customers and products densely (surrogate keys are bigint)
-    users = assign_keys(current.select("customer_id").distinct(), "customer_id", "user", 0).checkpoint()
-    items = assign_keys(dim_product.select("product_key").distinct(), "product_key", "item", 0).checkpoint()
-    bought = (fact_sales.select("customer_key", "product_key", "quantity")
-              .join(versions, "customer_key", "inner")
-              .join(users, "customer_id", "inner")
-              .join(items, "product_key", "inner")
-              .groupBy("user", "item")
-              .agg(F.sum(F.greatest(F.col("quantity"), F.lit(0))).cast("float").alias("strength"))
-              .where(F.col("strength") > 0)
-              .select(F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "strength"))
-    als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(bought)
-    recs = (model.recommendForUserSubset(users.select(F.col("user").cast("int").alias("user")), per_customer)
-            .select("user", F.posexplode("recommendations").alias("_pos", "_rec"))
-            .select(F.col("user").cast("bigint").alias("user"), (F.col("_pos") + 1).alias("rank"),
-                    F.col("_rec.item").cast("bigint").alias("item"), F.col("_rec.rating").cast("double").alias("score")))
-    had = bought.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"),
-                        F.lit(True).alias("_had"))
-    return (recs.join(users, "user").join(items, "item")
-            .join(dim_product.select("product_key", "product_id", "name"), "product_key", "inner")
-            .join(had, ["user", "item"], "left")
-            .select("customer_id", "rank", "product_id", "name", F.round("score", 6).alias("score"),
-                    F.coalesce("_had", F.lit(False)).alias("already_bought")))
+    users = assign_keys(current, "customer_id", "user", 0).withColumn("user", F.col("user").cast("int")).checkpoint()
+    items = (assign_keys(dim_product.select("product_key", "product_id", "name", "is_active"), "product_key", "item", 0)
+             .withColumn("item", F.col("item").cast("int")).checkpoint())
+    bought = (fact_sales.groupBy("customer_key", "product_key").agg(F.sum(F.greatest("quantity", F.lit(0))).alias("units"))
+              .join(versions, "customer_key").join(users, "customer_id").join(items, "product_key")
+              .groupBy("user", "item").agg(F.sum("units").cast("float").alias("strength"))
+              .where(F.col("strength") > 0).checkpoint())
+    on_sale = items.where("is_active")
+    scored = users.select("user", F.lit(None).cast("int").alias("item"), F.lit(0.0).alias("score")).limit(0)
+    if not bought.isEmpty():
+        model = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
+                    maxIter=10, regParam=0.05, alpha=10.0, seed=seed).fit(bought)
+        products = (model.itemFactors.withColumnRenamed("id", "item").join(on_sale.select("item"), "item")
+                    .withColumn("vector", array_to_vector("features")).checkpoint())
+        scored = _scores_in_near_groups(model.userFactors, products, KMeans, probes, seed)
+    best = Window.partitionBy("user").orderBy(F.col("score").desc(), "item")
+    liked = (scored.join(bought, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(best))
+             .where(F.col("rank") <= per_customer).withColumn("basis", F.lit("co_purchase")).checkpoint())
+
+    # best sellers by segment, and over all customers (no segment) for segments that have bought nothing on sale
+    sold = bought.join(on_sale.select("item"), "item").join(users.select("user", F.coalesce("segment", F.lit("")).alias("group")), "user")
+    units = sold.groupBy("group", "item").agg(F.sum("strength").alias("units"))
+    units = units.unionByName(units.groupBy("item").agg(F.sum("units").alias("units")).withColumn("group", F.lit("*")))
+    top = Window.partitionBy("group").orderBy(F.col("units").desc(), "item")
+    sellers = (units.withColumn("score", F.col("units") / F.max("units").over(top)).withColumn("rank", F.row_number().over(top))
+               .where(F.col("rank") <= per_customer).drop("units").checkpoint())
+    known = sellers.select("group").distinct().withColumn("_known", F.col("group"))
+    others = (users.join(liked.select("user").distinct(), "user", "left_anti")
+              .select("user", F.coalesce("segment", F.lit("")).alias("group")).join(F.broadcast(known), "group", "left")
+              .select("user", F.coalesce("_known", F.lit("*")).alias("group")))
+    popular = others.join(sellers, "group").join(bought, ["user", "item"], "left_anti")
+    again = Window.partitionBy("user").orderBy("rank")
+    popular = popular.withColumn("rank", F.row_number().over(again)).withColumn("basis", F.lit("best_seller"))
+    return (liked.unionByName(popular.select(*liked.columns)).join(users, "user").join(items, "item")
+            .select("customer_id", "rank", "product_id", "name", F.round("score", 6).alias("score"), "basis"))
+
+
+def _scores_in_near_groups(customers: DataFrame, products: DataFrame, grouping: type, probes: int, seed: int) -> DataFrame:
+    """``user, item, score`` for the products of the ``probes`` groups whose centres score highest for the customer."""
+    def score(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+
+    groups = max(2, math.isqrt(products.count()))
+    fitted = grouping(k=groups, featuresCol="vector", predictionCol="group", seed=seed).fit(products)
+    # one row with the centres, about the square root of the number of products
+    centres = products.sparkSession.createDataFrame([([c.tolist() for c in fitted.clusterCenters()],)], "centres array<array<double>>")
+    rated = F.transform("centres", lambda c, i: F.struct(score(F.col("features"), c).alias("score"), i.alias("group")))
+    near = (customers.select(F.col("id").alias("user"), "features").join(F.broadcast(centres))
+            .select("user", "features", F.explode(F.slice(F.sort_array(rated, asc=False), 1, probes)["group"]).alias("group")))
+    there = fitted.transform(products).select("group", "item", F.col("features").alias("_features"))
+    return near.join(there, "group").select("user", "item", score(F.col("features"), F.col("_features")).alias("score"))

@@ -108,7 +108,14 @@ def test_recommendations_are_ranked_known_products(spark, sf001):
     for r in out:
         assert r.product_id in products
         per[r.customer_id].append((r.rank, r.score))
-    assert per
+    w = Warehouse(spark, sf001)
+    customers = {r.customer_id for r in w.dim_customer.where("is_current").collect()}
+    assert set(per) == customers
+    bought = (w.fact_sales.where("quantity > 0").join(w.dim_customer.select("customer_key", "customer_id"), "customer_key")
+              .join(w.dim_product, "product_key").select("customer_id", "product_id").distinct())
+    had = {tuple(r) for r in bought.collect()}
+    on_sale = {r.product_id for r in w.dim_product.where("is_active").collect()}
+    assert all(r.product_id in on_sale and (r.customer_id, r.product_id) not in had for r in out)
     for recs in per.values():
         recs.sort()
         assert [x[0] for x in recs] == list(range(1, len(recs) + 1))
@@ -149,8 +156,8 @@ def test_recommendations_follow_co_purchases(spark):
     from starmart.operators.models import product_recommendations
     ids = [f"C{i:02d}" for i in range(30)]
     dims = _dims(spark, ids)
-    prods = spark.createDataFrame([(k, f"P{k}", f"item {k}") for k in range(1, 7)],
-                                  "product_key bigint, product_id string, name string")
+    prods = spark.createDataFrame([(k, f"P{k}", f"item {k}", k != 6) for k in range(1, 7)],
+                                  "product_key bigint, product_id string, name string, is_active boolean")
     sales = []
     key = 0
     for i in range(30):
@@ -166,12 +173,10 @@ def test_recommendations_follow_co_purchases(spark):
             sales.append((key, i + 1, p, 3))
     fact = spark.createDataFrame(sales, "sales_key bigint, customer_key bigint, product_key bigint, quantity int")
     recs = product_recommendations(fact, dims, prods, per_customer=2, rank=4)
-    top = {r.customer_id: r.product_id for r in recs.where("NOT already_bought").orderBy("rank").collect()
-           if r.customer_id in ("C00", "C15")}
     first = {}
-    for r in recs.where("NOT already_bought").orderBy("customer_id", "rank").collect():
+    for r in recs.orderBy("customer_id", "rank").collect():
         first.setdefault(r.customer_id, r.product_id)
-    assert first["C00"] == "P2" and first["C15"] == "P4", (first.get("C00"), first.get("C15"), top)
+    assert first["C00"] == "P2" and first["C15"] == "P4", (first.get("C00"), first.get("C15"))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
