@@ -15,25 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.joins import broadcast_if_small
+from starmart.llm.names import GIVEN_NAMES, PERSON, TITLED, WORD
 from starmart.session import checkpoint_root
 
-# Common given names by gender and script; a name is replaced by another of its own list.
-GIVEN_NAMES = {
-    ("female", "Latin"): ["Anna", "Camille", "Carmen", "Claire", "Elena", "Emily", "Emma", "Hannah", "Ines", "Jennifer", "Julia",
-                          "Laura", "Linda", "Lucia", "Maria", "Marie", "Mary", "Olivia", "Sarah", "Sophie"],
-    ("male", "Latin"): ["Antonio", "Carlos", "Daniel", "David", "Felix", "Hans", "Jacques", "James", "Javier", "John", "Jorge",
-                        "Lukas", "Michael", "Miguel", "Paul", "Peter", "Pierre", "Robert", "Thomas", "William"],
-    ("female", "Cyrillic"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна"],
-    ("male", "Cyrillic"): ["Алексей", "Борис", "Виктор", "Дмитрий", "Иван", "Михаил", "Павел", "Сергей"],
-}
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "господин", "госпожа"]
 # Sixteen consonants and sixteen vowels for the hexadecimal digits, by script.
 LETTERS = {"Latin": ("bcdfghjklmnprstv", "aeiouaeiouaeioua"), "Cyrillic": ("бвгджзклмнпрстфх", "аеиоуяаеиоуяаеио"),
            "Greek": ("βγδζθκλμνπρστφχψ", "αεηιουωαεηιουωαε")}
 HEX = "0123456789abcdef"
+# Initials, each replaced by another of its script.
+INITIALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÅÇÈÉÊÍÎÑÓÔÖØÚÜŁŚŠŻŽ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
 
-_given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_surname = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?!\p{L})"
 _octet = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 NUMBERS = [
@@ -43,26 +34,41 @@ NUMBERS = [
     r"[0-9]{3}-[0-9]{2}-[0-9]{4}",                                             # social security number
     r"[0-9]{4}(?:[ -][0-9]{4}){3}", r"[0-9]{15,16}",                           # card number
 ]
-NAMES = [rf"(?:{_given})(?= {_surname})", rf"(?<=(?<!\p{{L}})(?:{_given}|(?:{'|'.join(TITLES)})\.?) ){_surname}"]
 # The first characters are looked at first, so that most places in a text are passed quickly.
-PERSONAL = (rf"(?=[0-9+(])(?<![\p{{L}}\p{{N}}.+])(?:{'|'.join(NUMBERS)})(?![\p{{L}}\p{{N}}])"
-            rf"|{EMAIL}|(?=\p{{Lu}})(?<!\p{{L}})(?:{'|'.join(NAMES)})")
+PERSONAL = rf"(?=[0-9+(])(?<![\p{{L}}\p{{N}}.+])(?:{'|'.join(NUMBERS)})(?![\p{{L}}\p{{N}}])|{EMAIL}|{TITLED}"
+_names = [name.lower() for names in GIVEN_NAMES.values() for name in names]
 
 
-def mentions(text: Column) -> Column:
+def personal(text: Column) -> Column:
+    """The pattern of a text's personal data: addresses, numbers, and each word of the names of people that it tells of.
+
+    A name found once counts wherever the text has it, also alone or in capitals, and so do initials before it.
+    """
+    people = F.regexp_extract_all(text, F.lit(PERSON), F.lit(0))
+    words = F.array_distinct(F.flatten(F.transform(people, lambda said: F.regexp_extract_all(said, F.lit(WORD), F.lit(0)))))
+    # longer names first, so that Meyer-Schulz is not taken for Meyer
+    forms = F.reverse(F.array_sort(F.array_distinct(F.concat(words, F.transform(words, F.upper), F.transform(words, lambda w: F.initcap(F.lower(w)))))))
+    known = F.concat(F.lit("(?:"), F.array_join(forms, "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    # names come before what only a title tells: Mr Meyer-Schulz is one name
+    named = F.concat(F.lit(EMAIL + r"|(?=\p{Lu})(?<![\p{L}\p{M}])(?:"), known, F.lit(r"|\p{Lu}(?=\.[ -]?(?:\p{Lu}\.[ -]?){0,3}"), known, F.lit("))|" + PERSONAL))
+    return F.when(F.size(words) > 0, named).otherwise(F.lit(PERSONAL))
+
+
+def mentions(text: Column, pattern: Column | None = None) -> Column:
     """The personal data of a text in order: ``said``, its ``kind`` and the ``entity`` in a form free of layout."""
     def kind(said: Column) -> Column:
-        return (F.when(said.contains("@"), "email").when(said.rlike(r"^\p{L}"), F.when(said.rlike(f"^(?:{_given})$"), "given").otherwise("surname"))
+        return (F.when(said.contains("@"), "email")
+                .when(said.rlike(r"^\p{L}"), F.when((F.length(said) == 1) | F.lower(said).isin(_names), "given").otherwise("surname"))
                 .when(said.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "ip").when(said.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn")
                 .when(said.rlike("^[0-9]{4}[0-9 -]{11,15}$"), "card").otherwise("phone"))
 
     def entity(m: Column) -> Column:
         digits = F.regexp_replace(m["said"], "[^0-9]", "")
-        return (F.when(m["kind"].isin("email", "surname"), F.lower(m["said"])).when(m["kind"].isin("ip", "given"), m["said"])
+        return (F.when(m["kind"].isin("email", "surname", "given"), F.lower(m["said"])).when(m["kind"] == "ip", m["said"])
                 # a number without country code is a North American one
                 .when((m["kind"] == "phone") & (F.length(digits) == 10) & ~m["said"].startswith("+"), F.concat(F.lit("1"), digits)).otherwise(digits))
 
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
+    found = F.regexp_extract_all(text, personal(text) if pattern is None else pattern, F.lit(0))
     kinds = F.transform(found, lambda said: F.struct(said.alias("said"), kind(said).alias("kind")))
     return F.transform(kinds, lambda m: F.struct(m["said"], m["kind"], entity(m).alias("entity")))
 
@@ -111,16 +117,17 @@ def _written(said: Column, kind: Column, value: Column) -> Column:
 
     first = F.length(value) - F.length(F.regexp_replace(said, "[^0-9]", "")) + 1
     digits = F.aggregate(F.split(said, ""), F.struct(F.lit("").alias("text"), first.alias("next")), put, lambda done: done["text"])
-    return (F.when(kind == "ip", value).when(kind == "surname", F.initcap(value))
+    return (F.when(kind == "ip", value).when(kind == "surname", F.when(said == F.upper(said), F.upper(value)).otherwise(F.initcap(value)))
+            .when(kind == "given", F.when(said == F.upper(said), F.upper(value)).otherwise(value))
             .when(kind == "email", F.when(said == F.upper(said), F.upper(value)).otherwise(value)).otherwise(digits))
 
 
 def _given_names(key: str) -> Column:
-    """Every given name with the next one of its list in an order set by the key."""
+    """Every given name and initial in small letters with the next one of its list in an order set by the key."""
     pairs = []
-    for names in GIVEN_NAMES.values():
+    for names in [*GIVEN_NAMES.values(), *INITIALS]:
         order = sorted(names, key=lambda name: hashlib.sha256(f"{key}\n{name}".encode()).digest())
-        pairs += zip(order, [*order[1:], order[0]])
+        pairs += zip(map(str.lower, order), [*order[1:], order[0]])
     return F.create_map(*[F.lit(name) for pair in pairs for name in pair])
 
 
@@ -169,14 +176,14 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
 
     def with_value(m: Column) -> Column:
         return F.struct(m["said"].alias("said"), m["kind"].alias("kind"),
-                        F.when(m["kind"] == "given", F.try_element_at(_given_names(key), m["said"]))
+                        F.when(m["kind"] == "given", F.coalesce(F.try_element_at(_given_names(key), m["entity"]), F.lit("X")))
                         .otherwise(_drawn(key, m["kind"], m["entity"], m["attempt"], m["code"])).alias("value"))
 
     tried = F.transform("_found", lambda m: F.struct(*[m[c].alias(c) for c in ("said", "kind", "entity")], attempt(m).alias("attempt")))
     values = F.transform(F.transform(tried, with_code), with_value)
-    put = F.transform(values, lambda m: F.when(m["kind"] == "given", m["value"]).otherwise(_written(m["said"], m["kind"], m["value"])))
-    between = F.split("text", PERSONAL, -1)
+    put = F.transform(values, lambda m: _written(m["said"], m["kind"], m["value"]))
+    between = F.split("text", F.col("_pattern"), -1)
     whole = F.array_join(F.zip_with(between, put, lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
-    return (rows.withColumn("_found", mentions(F.col("text")))
+    return (rows.withColumn("_pattern", personal(F.col("text"))).withColumn("_found", mentions(F.col("text"), F.col("_pattern")))
             .withColumn("text", F.when(F.size("_found") > 0, whole).otherwise(F.col("text")))
             .withColumn("n_personal", F.coalesce(F.size("_found"), F.lit(0))).select(*[c for c in docs.columns if c != "n_personal"], "n_personal"))

@@ -47,3 +47,26 @@ def test_odd_rows(spark):
     assert found.where("n_personal > 0").select("text").distinct().count() == 1
     assert found.where("n_personal = 0").select("text").exceptAll(docs.select("text")).count() == 0
     assert surrogates.replace_personal(docs.limit(0), KEY).count() == 0
+
+
+def test_names_are_found_by_lists_titles_initials_and_capitals(spark):
+    # all persons here are made up for the tests
+    names = ["Fatima Khan", "Dr Keller", "John Q. Public", "JOHN SMITH", "Prof. Dr. Ute Brandt", "Carlos de la Cruz", "Jean DUPONT", "Mary O'Brien",
+             "J. R. Zellweg", "Oyelaran B. Adeyemi", "Frau Meyer-Lüdenscheid", "Иван Петрович Сидоров"]
+    for name, text in zip(names, replaced(spark, [f"yesterday {name} called" for name in names])):
+        left = {word for word in name.replace(".", " ").split() if word in text.replace(".", " ").split()}
+        assert left <= {"Dr", "Prof", "Frau", "de", "la"}, (name, text)
+
+
+def test_later_mentions_of_a_name_follow_the_first(spark):
+    # made up for the tests
+    text, = replaced(spark, ["John Zellweg came. Later Zellweg left; ZELLWEG's car and J. Zellweg stayed, Zellweger too."])
+    new = text.split()[1]
+    assert text.count(new) == 3 and text.count(new.upper()) == 1
+    assert "Zellweger" in text and text.lower().count("zellweg") == 1 and "J. " not in text
+
+
+def test_words_with_capitals_that_are_no_names_stay(spark):
+    clean = ["The U.S. Government met. Vitamin C. Then Plan B. Results of Table A. Next", "Der Hund und die Katze Am Montag", "A. Introduction\nB. Methods",
+             "THE END IS NEAR", "Mr and Mrs"]
+    assert replaced(spark, clean) == clean
