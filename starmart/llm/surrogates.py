@@ -27,12 +27,19 @@ INITIALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÅÇÈÉÊÍÎÑÓÔÖØÚÜŁŚ
 
 _octet = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{15,16}"
+FRENCH = r"\(?0[1-9]\)?(?<f>[ .-]?)[0-9]{2}(?:\k<f>[0-9]{2}){3}"
 NUMBERS = [
     rf"{_octet}(?:\.{_octet}){{3}}(?!\.?[0-9])",                               # IP address
-    r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{2,4}\))?(?:[ .-]?[0-9]{2,4}){2,4}",         # phone number with country code
-    r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}", r"[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}",  # and without
     r"[0-9]{3}-[0-9]{2}-[0-9]{4}",                                             # social security number
-    r"[0-9]{4}(?:[ -][0-9]{4}){3}", r"[0-9]{15,16}",                           # card number
+    CARD,
+    # phone numbers with country code, such as +33 6 12 34 56 78, +49 (0)30 1234567 and 0034 612 345 678
+    r"(?:\+|00)[1-9][0-9]{0,2}(?:[ .-]?\([0-9]{1,5}\))?(?:(?:[ ./-]| - )?[0-9]){4,12}",
+    # and without: North American, French, German and Spanish ones
+    r"(?:1[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}", r"(?:1[ .-])?[0-9]{3}(?<n>[ .-])[0-9]{3}\k<n>[0-9]{4}",
+    FRENCH,
+    r"(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))(?=(?:[ -]?[0-9]){5})[0-9]{2,9}(?:[ -][0-9]{1,5}){0,3}", r"01[5-7][0-9]{8,9}",
+    r"[6-9][0-9]{2}(?<s>[ .-])(?:[0-9]{3}\k<s>[0-9]{3}|[0-9]{2}\k<s>[0-9]{2}\k<s>[0-9]{2})",
 ]
 # The first characters are looked at first, so that most places in a text are passed quickly.
 PERSONAL = rf"(?=[0-9+(])(?<![\p{{L}}\p{{N}}.+])(?:{'|'.join(NUMBERS)})(?![\p{{L}}\p{{N}}])|{EMAIL}|{TITLED}"
@@ -54,19 +61,26 @@ def personal(text: Column) -> Column:
     return F.when(F.size(words) > 0, named).otherwise(F.lit(PERSONAL))
 
 
+def _dialled(said: Column, kind: Column) -> Column:
+    """A phone number with ``o`` for the zeros that only say how to dial: 00 and 0 at the start, and (0)."""
+    return F.when(kind == "phone", F.regexp_replace(said, r"(?<=^\(?|^0)0|(?<=\()0(?=\))", "o")).otherwise(said)
+
+
 def mentions(text: Column, pattern: Column | None = None) -> Column:
     """The personal data of a text in order: ``said``, its ``kind`` and the ``entity`` in a form free of layout."""
     def kind(said: Column) -> Column:
         return (F.when(said.contains("@"), "email")
                 .when(said.rlike(r"^\p{L}"), F.when((F.length(said) == 1) | F.lower(said).isin(_names), "given").otherwise("surname"))
                 .when(said.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "ip").when(said.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn")
-                .when(said.rlike("^[0-9]{4}[0-9 -]{11,15}$"), "card").otherwise("phone"))
+                .when(said.rlike(f"^(?:{CARD})$"), "card").otherwise("phone"))
 
     def entity(m: Column) -> Column:
-        digits = F.regexp_replace(m["said"], "[^0-9]", "")
+        digits = F.regexp_replace(_dialled(m["said"], m["kind"]), "[^0-9]", "")
+        # a number without country code gets that of the country whose layout it has
+        country = (F.when(m["said"].rlike(r"^(?:\+|00)"), "").when(m["said"].rlike(f"^(?:{FRENCH})$"), "33").when(m["said"].rlike(r"^\(?0[1-9]"), "49")
+                   .when(F.length(digits) == 10, "1").when(F.length(digits) == 9, "34").otherwise(""))
         return (F.when(m["kind"].isin("email", "surname", "given"), F.lower(m["said"])).when(m["kind"] == "ip", m["said"])
-                # a number without country code is a North American one
-                .when((m["kind"] == "phone") & (F.length(digits) == 10) & ~m["said"].startswith("+"), F.concat(F.lit("1"), digits)).otherwise(digits))
+                .when(m["kind"] == "phone", F.concat(country, digits)).otherwise(digits))
 
     found = F.regexp_extract_all(text, personal(text) if pattern is None else pattern, F.lit(0))
     kinds = F.transform(found, lambda said: F.struct(said.alias("said"), kind(said).alias("kind")))
@@ -99,7 +113,8 @@ def _drawn(key: str, kind: Column, entity: Column, attempt: Column, code: Column
         return F.conv(F.substring(code, start, size), 16, 10).cast("long")
 
     digits = F.concat(*[F.lpad((number(start, 15) % 10 ** 10).cast("string"), 10, "0") for start in (1, 16)])
-    kept = F.when(kind == "ssn", 0).when((kind == "card") | entity.rlike("^[17]"), 1).otherwise(2)  # issuer, country code
+    # issuer, country code, and the digit that tells mobile phones
+    kept = F.when(kind == "ssn", 0).when((kind == "card") | entity.rlike("^[17]"), 1).when(entity.rlike("^3[34]|^49"), 3).otherwise(2)
     longer = F.substring(F.translate(code, HEX, LETTERS["Latin"][0]), F.lit(40), attempt)
     domain = F.translate(F.substring(keyed_hash(key, F.substring_index(entity, "@", -1)), 1, 10), HEX, LETTERS["Latin"][0])
     return (F.when(kind == "email", F.concat(_respelled(F.substring_index(entity, "@", 1), code), longer, F.lit("@"), domain, F.lit(".example.com")))
@@ -115,8 +130,10 @@ def _written(said: Column, kind: Column, value: Column) -> Column:
         return F.struct(F.concat(done["text"], F.when(digit, F.substring(value, done["next"], F.lit(1))).otherwise(c)).alias("text"),
                         (done["next"] + digit.cast("int")).alias("next"))
 
-    first = F.length(value) - F.length(F.regexp_replace(said, "[^0-9]", "")) + 1
-    digits = F.aggregate(F.split(said, ""), F.struct(F.lit("").alias("text"), first.alias("next")), put, lambda done: done["text"])
+    dialled = _dialled(said, kind)
+    first = F.length(value) - F.length(F.regexp_replace(dialled, "[^0-9]", "")) + 1
+    filled = F.aggregate(F.split(dialled, ""), F.struct(F.lit("").alias("text"), first.alias("next")), put, lambda done: done["text"])
+    digits = F.translate(filled, "o", "0")
     return (F.when(kind == "ip", value).when(kind == "surname", F.when(said == F.upper(said), F.upper(value)).otherwise(F.initcap(value)))
             .when(kind == "given", F.when(said == F.upper(said), F.upper(value)).otherwise(value))
             .when(kind == "email", F.when(said == F.upper(said), F.upper(value)).otherwise(value)).otherwise(digits))

@@ -70,3 +70,18 @@ def test_words_with_capitals_that_are_no_names_stay(spark):
     clean = ["The U.S. Government met. Vitamin C. Then Plan B. Results of Table A. Next", "Der Hund und die Katze Am Montag", "A. Introduction\nB. Methods",
              "THE END IS NEAR", "Mr and Mrs"]
     assert replaced(spark, clean) == clean
+
+
+def test_phone_and_card_layouts_of_all_languages(spark):
+    # all numbers here are made up for the tests
+    numbers = ["+33 6 12 34 56 78", "06 12 34 56 78", "0033612345678", "+33 (0)6 12 34 56 78", "+49 (0)30 1234567", "030 1234567", "(030) 123 45 67", "030/1234567",
+               "0171 2345678", "+34 612 345 678", "612 345 678", "612 34 56 78", "555 123 4567", "1-555-123-4567", "3782 822463 10005", "378282246310005"]
+    found = spark.createDataFrame([(f"now {n}, please",) for n in numbers], "text string").select(surrogates.mentions(F.col("text")).alias("m")).collect()
+    assert [[m.said for m in r.m] for r in found] == [[n] for n in numbers]
+    texts = [text.removeprefix("now ").removesuffix(", please") for text in replaced(spark, [f"now {n}, please" for n in numbers])]
+    layout = str.maketrans("123456789", "0" * 9)
+    assert [t.translate(layout) for t in texts] == [n.translate(layout) for n in numbers] and not set(texts) & set(numbers)
+    entity = ["".join(m.entity for m in r.m) for r in found]
+    assert [len(set(entity[a:b])) for a, b in ((0, 4), (4, 8), (9, 12), (12, 14), (14, 16))] == [1] * 5
+    clean = ["01.02.2024 10:00 and 2024-01-02 10:15", "1 234 567 of 12 345", "2023 2024 2025"]
+    assert replaced(spark, clean) == clean
