@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,14 +109,13 @@ def daily_revenue_forecast(fact_sales: DataFrame, dim_product: DataFrame, horizo
 
 
 def product_recommendations(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                            per_customer: int = 10, rank: int = 16, probes: int = 3, seed: int = 42) -> DataFrame:
+                            per_customer: int = 10, rank: int = 16, seed: int = 42) -> DataFrame:
     """Active products that each current customer has not bought yet, best first.
 
     Matrix factorisation (ALS) learns from which products the same customers buy, whatever
     version of the customer did.  Products with similar factors are grouped, about as
-    many groups as products in a group, and a customer's scores are worked out only in the
-    ``probes`` groups that suit the customer best.  Customers for whom this finds
-    nothing, as those without purchases, get the best sellers of their segment, with units relative to the first as score.
+    many groups as products in a group, and a group is passed over only if none of its
+    products can be among a customer's best.  Customers for whom this finds nothing, as those without purchases, get the best sellers of their segment, with units relative to the first as score.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -132,16 +134,15 @@ def product_recommendations(fact_sales: DataFrame, dim_customer: DataFrame, dim_
               .groupBy("user", "item").agg(F.sum("units").cast("float").alias("strength"))
               .where(F.col("strength") > 0).checkpoint())
     on_sale = items.where("is_active")
-    scored = users.select("user", F.lit(None).cast("int").alias("item"), F.lit(0.0).alias("score")).limit(0)
+    liked = users.select("user", F.lit(None).cast("int").alias("item"), F.lit(0.0).alias("score"), F.lit(0).alias("rank")).limit(0)
     if not bought.isEmpty():
         model = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
                     maxIter=10, regParam=0.05, alpha=10.0, seed=seed).fit(bought)
         products = (model.itemFactors.withColumnRenamed("id", "item").join(on_sale.select("item"), "item")
                     .withColumn("vector", array_to_vector("features")).checkpoint())
-        scored = _scores_in_near_groups(model.userFactors, products, KMeans, probes, seed)
-    best = Window.partitionBy("user").orderBy(F.col("score").desc(), "item")
-    liked = (scored.join(bought, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(best))
-             .where(F.col("rank") <= per_customer).withColumn("basis", F.lit("co_purchase")).checkpoint())
+        if not products.isEmpty():
+            liked = _best_unbought(model.userFactors, products, bought, KMeans, per_customer, seed)
+    liked = liked.withColumn("basis", F.lit("co_purchase")).checkpoint()
 
     # best sellers by segment, and over all customers (no segment) for segments that have bought nothing on sale
     sold = bought.join(on_sale.select("item"), "item").join(users.select("user", F.coalesce("segment", F.lit("")).alias("group")), "user")
@@ -161,17 +162,57 @@ def product_recommendations(fact_sales: DataFrame, dim_customer: DataFrame, dim_
             .select("customer_id", "rank", "product_id", "name", F.round("score", 6).alias("score"), "basis"))
 
 
-def _scores_in_near_groups(customers: DataFrame, products: DataFrame, grouping: type, probes: int, seed: int) -> DataFrame:
-    """``user, item, score`` for the products of the ``probes`` groups whose centres score highest for the customer."""
-    def score(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+def _best_unbought(customers: DataFrame, products: DataFrame, bought: DataFrame, grouping: type, most: int, seed: int) -> DataFrame:
+    """``user, item, score, rank`` of the ``most`` products with the highest scores that a customer has not bought.
 
+    No product of a group scores more than the group's centre and the length of the customer's vector times the
+    group's radius.  Groups whose bound lies below the last of a customer's best so far are passed over.
+    The products' factors, a few numbers each, go to every task.
+    """
     groups = max(2, math.isqrt(products.count()))
     fitted = grouping(k=groups, featuresCol="vector", predictionCol="group", seed=seed).fit(products)
-    # one row with the centres, about the square root of the number of products
-    centres = products.sparkSession.createDataFrame([([c.tolist() for c in fitted.clusterCenters()],)], "centres array<array<double>>")
-    rated = F.transform("centres", lambda c, i: F.struct(score(F.col("features"), c).alias("score"), i.alias("group")))
-    near = (customers.select(F.col("id").alias("user"), "features").join(F.broadcast(centres))
-            .select("user", "features", F.explode(F.slice(F.sort_array(rated, asc=False), 1, probes)["group"]).alias("group")))
-    there = fitted.transform(products).select("group", "item", F.col("features").alias("_features"))
-    return near.join(there, "group").select("user", "item", score(F.col("features"), F.col("_features")).alias("score"))
+    table = fitted.transform(products).select("group", "item", "features").toArrow().sort_by([("group", "ascending"), ("item", "ascending")])
+    group, items = table["group"].to_numpy(), table["item"].to_numpy()
+    factors = table["features"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(items), -1)
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    ends = np.append(starts[1:], len(items))
+    centres = np.stack([factors[a:b].mean(0) for a, b in zip(starts, ends)])
+    radii = np.array([np.linalg.norm(factors[a:b] - c, axis=1).max() for a, b, c in zip(starts, ends, centres)])
+    shared = products.sparkSession.sparkContext.broadcast((items, factors, starts, ends, centres, radii))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, factors, starts, ends, centres, radii = shared.value
+        by_item = np.argsort(items)
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
+            n, had = batch.num_rows, batch.column(2)
+            vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
+            # places of bought products in the table of factors, in order; those no longer on sale have none
+            owner, owned = np.repeat(np.arange(n), had.value_lengths().to_numpy()), had.flatten().to_numpy(zero_copy_only=False)
+            place = by_item[np.minimum(np.searchsorted(items, owned, sorter=by_item), len(items) - 1)]
+            owner, place = owner[items[place] == owned], place[items[place] == owned]
+            order = np.argsort(place, kind="stable")
+            owner, place = owner[order], place[order]
+            # a little more than the bound, for rounding
+            bounds = vectors @ centres.T + np.linalg.norm(vectors, axis=1)[:, None] * radii * (1 + 1e-9) + 1e-9
+            best, which = np.full((n, most), -np.inf), np.full((n, most), np.iinfo(np.int32).max, np.int64)
+            for g in np.argsort(-bounds.mean(0)):
+                opened = np.flatnonzero(bounds[:, g] >= best[:, -1])
+                if not len(opened):
+                    continue
+                a, b = starts[g], ends[g]
+                scores = np.full((n, b - a), -np.inf)
+                scores[opened] = vectors[opened] @ factors[a:b].T
+                mine = slice(*np.searchsorted(place, [a, b]))
+                scores[owner[mine], place[mine] - a] = -np.inf
+                every = np.concatenate([best[opened], scores[opened]], 1)
+                ids = np.concatenate([which[opened], np.broadcast_to(items[a:b], (len(opened), b - a))], 1)
+                first = np.lexsort((ids, -every))[:, :most]
+                best[opened], which[opened] = np.take_along_axis(every, first, 1), np.take_along_axis(ids, first, 1)
+            user, rank = np.nonzero(best > -np.inf)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(user)), pa.array(which[user, rank], pa.int32()), pa.array(best[user, rank]),
+                 pa.array(rank + 1, pa.int32())], ["user", "item", "score", "rank"])
+
+    had = bought.groupBy("user").agg(F.collect_list("item").alias("had"))
+    return (customers.withColumnRenamed("id", "user").join(had, "user").select("user", "features", "had")
+            .mapInArrow(run, "user int, item int, score double, rank int"))

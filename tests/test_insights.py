@@ -179,6 +179,21 @@ def test_recommendations_follow_co_purchases(spark):
     assert first["C00"] == "P2" and first["C15"] == "P4", (first.get("C00"), first.get("C15"))
 
 
+def test_heavy_buyers_get_all_recommendations(spark):
+    from starmart.operators.models import product_recommendations
+    # made-up sales: customer 0 has bought all but twelve of 100 products, the others every seventh or so
+    dims = _dims(spark, [f"C{i:02d}" for i in range(40)])
+    prods = spark.createDataFrame([(k, f"P{k}", f"item {k}", True) for k in range(100)],
+                                  "product_key bigint, product_id string, name string, is_active boolean")
+    sales = [(i + 1, p, 1 + p % 3) for i in range(40) for p in range(100) if (p % 8 != 3 or p > 95 if i == 0 else (p * p + i) % 7 < 2)]
+    fact = spark.createDataFrame(sales, "customer_key bigint, product_key bigint, quantity int")
+    rows = product_recommendations(fact, dims, prods).collect()
+    counts = defaultdict(int)
+    for r in rows:
+        counts[r.customer_id] += 1
+    assert len(counts) == 40 and set(counts.values()) == {10}
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_daily_sessions_within_five_percent(spark, request, which):
     from starmart.plans import web
