@@ -20,8 +20,13 @@ LEAST_CERTAIN = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without a clear language; fill in the language where it was missing."""
+    """Drop texts without a clear language; fill in the language where it was missing.
+
+    Where no document names its language there is nothing to learn from: all texts with letters stay.
+    """
     field = language.train(language.labelled_sample(docs, F.col("lang"), queries.LANGUAGE_SAMPLE))
+    if not field.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = docs.withColumnRenamed("lang", "_lang")
     told = language.identify(named, field, *[c for c in named.columns if c != "doc_id"])
     return (told.where(F.col("score") >= LEAST_CERTAIN).withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns))

@@ -4,6 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import components, exact_dedup, ngram_join
 from tests.llm.texts import SCHEMA, rows
 
@@ -82,3 +83,9 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 45)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.smallest_reachable(links).collect()}
     assert found == {**{i: 5 for i in range(5, 46)}, 100: 100, 101: 100}
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "één", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
