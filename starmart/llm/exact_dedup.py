@@ -69,6 +69,11 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without their copies, all columns as they were."""
-    gone = duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy_id")).checkpoint()
-    return docs.join(broadcast_if_small(gone), F.col("doc_id").eqNullSafe(F.col("_copy_id")), "left_anti")
+    """The documents without their copies, all columns as they were.
+
+    A ``doc_id`` that is NULL or has several texts loses only the texts that are copies.
+    """
+    gone = (duplicate_groups(docs).where(~F.col("kept"))
+            .select(F.col("doc_id").alias("_copy_id"), F.col("digest").alias("_copy_digest")).checkpoint())
+    same = F.col("doc_id").eqNullSafe(F.col("_copy_id")) & (sha256(without_blanks(F.col("text"))) == F.col("_copy_digest"))
+    return docs.join(broadcast_if_small(gone), same, "left_anti")

@@ -85,6 +85,13 @@ def test_components_of_a_chain(spark):
     assert found == {**{i: 5 for i in range(5, 46)}, 100: 100, 101: 100}
 
 
+def test_only_copies_go_where_ids_are_missing_or_repeated(spark):
+    texts = [(1, "one text, longer"), (None, "one text,longer"), (None, "alone"), (7, "one  textlonger"), (5, "second text"), (5, "one text,longer"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [tuple(r) for r in exact_dedup.drop_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([texts[0], texts[2], texts[3], texts[4], texts[6]], key=str)
+
+
 def test_texts_stay_where_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "één", None)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
