@@ -212,14 +212,19 @@ class Reader:
 
 
 def labelled_sample(docs: DataFrame, language: Column, most: int) -> list[tuple[str, str]]:
-    """About ``most`` whole texts with a known language, as many of each, picked by a hash of the text."""
-    known = docs.select("text", language.alias("language")).where("language is not null and text is not null")
-    counts = {row["language"]: row["count"] for row in known.groupBy("language").count().collect()}
+    """About ``most`` whole texts with a known language, as many of each, picked by a hash of the text.
+
+    Copies of a text count once, so that they do not crowd out others.
+    """
+    known = (docs.select("text", language.alias("language")).where("language is not null and text is not null")
+             .withColumn("hash", F.xxhash64("text")))
+    counts = {row["language"]: row["count"] for row in known.groupBy("language").agg(F.count_distinct("hash").alias("count")).collect()}
     share = F.lit(0.0)
     for name, count in counts.items():
         share = F.when(F.col("language") == name, F.lit(most / len(counts) / count)).otherwise(share)
-    place = F.pmod(F.xxhash64("text"), F.lit(2 ** 30)) / F.lit(2.0 ** 30)
-    return [(row.text, row.language) for row in known.where(place < share).limit(2 * most).collect()]
+    place = F.pmod("hash", F.lit(2 ** 30)) / F.lit(2.0 ** 30)
+    picked = known.where(place < share).groupBy("language", "hash").agg(F.first("text").alias("text"))
+    return [(row.text, row.language) for row in picked.limit(2 * most).collect()]
 
 
 def identify(docs: DataFrame, field: Field, *carry: str) -> DataFrame:

@@ -97,3 +97,9 @@ def test_quality_of_held_out_texts(spark, data_root):
     judge = quality.fit(np.zeros((0, 12)), np.zeros(0, bool))
     scored = quality.judge_texts(spark.createDataFrame(rows(), SCHEMA), judge).collect()
     assert len(scored) == len(rows()) and all(0 <= r.score <= 1 for r in scored)
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    texts = [("the same text", "aa")] * 3000 + [(f"text {i}", "aa") for i in range(40)] + [(f"other {i}", "bb") for i in range(40)]
+    found = language.labelled_sample(spark.createDataFrame(texts, "text string, lang string"), F.col("lang"), 60)
+    assert len(found) == len(set(found)) and all(sum(name == one for _, name in found) > 15 for one in ("aa", "bb"))
