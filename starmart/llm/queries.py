@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, exact_dedup, katz, language, mixing, neighbours, ngram_join, quality, secrets, surrogates
+from starmart.llm import byte_bpe, exact_dedup, katz, language, mixing, neighbours, ngram_join, packing, quality, secrets, surrogates
 from starmart.sources import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_MODEL = "word_bpe_49k.json"
 # Documents per language model and labelled documents per quality model, at most about.
 LANGUAGE_SAMPLE, QUALITY_SAMPLE = 1_500, 20_000
 
@@ -117,3 +118,10 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     model = katz.train(rows.where(~F.col("held_out")), 2)
     return (katz.score(rows, model, "held_out")
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_MODEL)
+    cut = packing.token_pieces(read_table(spark, base_dir, "documents"), packing.read_model(spark, model))
+    return packing.pack(cut.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))

@@ -1,22 +1,27 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in numpy arrays.
 
-Words are runs of anything but ``[\\x20\\x09-\\x0D]``, with A-Z in lower case.
+Words are runs of anything but ``[\\x20\\x09-\\x0D]``, with A-Z in lower case unless told otherwise.
 Different words share a hash with a chance of about one in 2**60 per pair.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 
 _DRAW = np.random.default_rng(20240229)
 _VALUES = _DRAW.integers(1, 2 ** 64, 256, np.uint64)
+_EXACT = _VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
 _WORD = ~np.isin(np.arange(256), [32, *range(9, 14)])
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 2 ** 64)
 _PARTS = _DRAW.integers(1, 2 ** 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+# Text that is hashed at a time, up to the next blank.
+BLOCK = 250_000
+_BLANK = re.compile(rb"[ \t-\r]")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -26,23 +31,43 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and how many words each text has; NULL has none."""
-    rows = [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
-    data = np.frombuffer(b" ".join([*rows, b""]), np.uint8)
-    if len(_powers[0]) <= len(data):
-        for i, base in enumerate((_BASE, _BACK)):
-            steps = np.full(len(data) * 5 // 4 + 1, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_KEPT = [_powers(base, 2 * BLOCK) for base in (_BASE, _BACK)]
+
+
+def _block_hashes(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the words in ``data``."""
+    onward, back = _KEPT if len(data) <= 2 * BLOCK else [_powers(base, len(data)) for base in (_BASE, _BACK)]
     edges = np.flatnonzero(np.diff(_WORD[data].astype(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
     # sums of a prefix, so that a word is the difference of two, moved back to the start
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _powers[0][:len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+    np.cumsum(values[data] * onward[:len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * back[starts]), starts
+
+
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and how many words each text has; NULL has none.
+
+    Without ``fold`` the letters A-Z differ from a-z.
+    """
+    rows = [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
+    data, at = b" ".join([*rows, b""]), 0
+    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    while at < len(data):
+        gap = _BLANK.search(data, at + BLOCK)
+        end = gap.end() if gap else len(data)
+        found, first = _block_hashes(np.frombuffer(data, np.uint8, end - at, at), _VALUES if fold else _EXACT)
+        hashes.append(found)
+        starts.append(first + at)
+        at = end
     firsts = np.cumsum([0, *(len(row) + 1 for row in rows)])
-    return hashes, np.diff(np.searchsorted(starts, firsts))
+    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), firsts))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
