@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,36 +30,72 @@ LONG_SHARE, GROUPS = 1 / 8, 96
 # Pieces of one length are numbered in slots of about this many.
 SLOT_ROWS = 10_000
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+# How the vocabulary marks the last token of a word.
+WORD_END = "</w>"
 
 
 class Encoder:
-    """Token ids of whole texts.  The tokenizer must never join what white space parts; each distinct word is encoded once."""
+    """Token ids of many texts by a tokenizer that ignores case and never joins what white space parts.
+
+    Each distinct word is encoded once.  As a broadcast value it keeps its
+    words from task to task of a worker.
+    """
 
     def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model, self.tokenizer = model, None
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[bytes, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+    def _start(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        self.tokenizer = Tokenizer.from_str(self.model)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _told(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words.  Letters alone end in one last token, so that many such words can be encoded as one text."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        plain = [i for i, text in enumerate(texts) if text.isalpha()]
+        parts: list[np.ndarray | None] = [None] * len(texts)
+        lines = [plain[at:at + 200] for at in range(0, len(plain), 200)]
+        for line, ids in zip(lines, self._told([" ".join(texts[i] for i in line) for line in lines])):
+            cuts = np.flatnonzero(self.last[ids]) + 1
+            if len(cuts) == len(line):
+                for i, start, end in zip(line, [0, *cuts[:-1].tolist()], cuts.tolist()):
+                    parts[i] = ids[start:end]
+        rest = [i for i, part in enumerate(parts) if part is None]
+        for i, ids in zip(rest, self._told([texts[i] for i in rest])):
+            parts[i] = ids
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.ids = np.concatenate([self.ids, *parts])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(part) for part in parts])])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        if not self.tokenizer:
+            self._start()
         if len(self.place) > REMEMBERED:
             self.forget()
-        words = [(text or b"").split() for text in texts]
-        if new := list({w for line in words for w in line}.difference(self.place)):
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            told = [e.ids for e in self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in told for i in ids), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in told])])
-        found = []
-        for line in words:
-            at = np.fromiter(map(self.place.__getitem__, line), np.int64, len(line))
-            starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
-            found.append(self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())])
-        return found
+        # a sign between a letter and white space is a word of its own for the tokenizer, too
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(
+            pc.ascii_lower(texts), pattern=r"([a-z0-9])([.,;:!?])([ \t\n\v\f\r])", replacement=r"\1 \2\3"))
+        flat = split.flatten().dictionary_encode()
+        words = flat.dictionary.cast(pa.binary()).to_pylist()
+        if new := [word for word in words if word not in self.place]:
+            self._learn(new)
+        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))[flat.indices.to_numpy()]
+        starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
+        return np.split(ids, upto[np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy())][:-1])
 
 
 def read_model(spark: SparkSession, path: str) -> str:
@@ -73,15 +110,13 @@ def token_pieces(docs: DataFrame, model: str, capacity: int = 2048, end: int = 0
     32-bit numbers.  NULL and empty texts are one piece with ``end`` alone.
     Repeated rows give their pieces each; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(model))
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder = Encoder(shared.value)
         for batch in cut_batches(batches, most=1_000_000):
             rows, starts, data = [], [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).cast(pa.binary()).to_pylist())):
+            for row, ids in enumerate(shared.value.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
                 for at in range(0, len(ids), capacity):
                     rows.append(row)
