@@ -57,22 +57,16 @@ def reports_publish(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE, st
 def nightly_refresh(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE, store_root: str | None = None) -> DataFrame:
     """Load the quarter, refresh lifetime values, then report customer segmentation.
 
-    Steps write in order -- fact (with its rollup days), then the customer
-    dimension -- and each step reads only what the previous step stored, so
-    a run stopped after any step can be started again: the load finds its
-    rows already merged and the refresh recomputes the same values.
+    Each step counts whole or not at all -- the fact with its rollup days, then
+    the customer dimension with its audit rows -- and reads what the store
+    holds, so a run stopped after any step can be started again.
     """
     store = Store(spark, store_root or new_run_dir(spark, "nightly_refresh"))
     w = Warehouse(spark, base_dir)
-    if not store.exists(sales_plans.FACT):
-        sales_plans.store_fact_sales(store, w.fact_sales)
-    if not store.exists(sales_plans.ROLLUP):
-        sales_plans.build_rollup(store, sales_plans.read_fact_sales(store))
-    outcome = sales_plans.load_sales(store, w.sales_raw, w.dim_customer, w.dim_product, w.dim_location,
-                                     sales_plans.QUARTER_START, sales_plans.QUARTER_END, quarantine=True,
-                                     process="nightly_refresh")
+    sales_plans.open_books(store, w.fact_sales)
+    sales_plans.load_sales(store, w.sales_raw, *sales_plans.standing_dimensions(store, w),
+                           sales_plans.QUARTER_START, sales_plans.QUARTER_END, quarantine=True, process="nightly_refresh")
     fact = sales_plans.read_fact_sales(store)
-    sales_plans.refresh_rollup_days(store, fact, sorted(set(outcome.touched_days) | set(outcome.matched_days)))
     dim = customer_plans.standing_customers(store, w.dim_customer)
     refreshed, _ = customer_plans.refresh_lifetime_values(store, dim, fact, dt.datetime.now(dt.timezone.utc))
     return reports.customer_segmentation(refreshed, fact, as_of)

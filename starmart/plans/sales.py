@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from starmart.operators import metrics
 from starmart.operators import sales as ops
 from starmart.functions.joins import broadcast_if_small
 from starmart.operators.keys import assign_keys, current_max
-from starmart.plans.store import Store
+from starmart.plans.store import Change, Store
 from starmart.schemas import FACT_SALES_COLUMNS, STORED_FACT_COLUMNS
 from starmart.session import new_run_dir
 from starmart.sources import Warehouse
@@ -28,6 +29,10 @@ CALENDAR = (dt.date(2020, 1, 1), dt.date(2030, 12, 31))
 
 FACT = "fact_sales"
 ROLLUP = "agg_daily_sales"
+# Every accepted staged sale of every load run, and the stored rows as they were before any
+# run met them: what taking a run back needs.
+VERSIONS = "sales_versions"
+BEFORE_LOADS = "sales_before_loads"
 
 
 # -- read-only jobs --------------------------------------------------------
@@ -69,14 +74,38 @@ FACT_PARTITIONS = ["partition_name", "date_key"]
 
 
 def store_fact_sales(store: Store, fact: DataFrame) -> None:
-    """Write the fact in its date ranges, one folder per day inside each range."""
-    store.overwrite_partitions(with_range(fact), FACT, FACT_PARTITIONS, ["transaction_id"])
+    """Write the fact in its date ranges, one folder per day inside each range; it counts once it is whole."""
+    store.build(with_range(fact), FACT, FACT_PARTITIONS, ["transaction_id"])
 
 
 def read_fact_sales(store: Store) -> DataFrame:
     return store.read(FACT).select(*STORED_FACT_COLUMNS, "partition_name")
 
 
+def standing_sales(store: Store, given: DataFrame) -> DataFrame:
+    """The store's sales fact, or ``given`` while it has none."""
+    return read_fact_sales(store) if store.built(FACT) else given
+
+
+def fact_changes(store: Store, run: str, days: DataFrame, touched: list[tuple[str, int]] = ()) -> list[Change]:
+    """What it takes to replace whole days of the fact by ``days``, and of the rollup where there is one.
+
+    Those of the ``touched`` days (range and day) that ``days`` has no row of are emptied.
+    """
+    rows = store.stage(days, run, "fact")
+    empty = set(touched) - {tuple(r) for r in rows.select(*FACT_PARTITIONS).distinct().collect()} if touched else set()
+    changes = [Change("days", FACT, "fact", FACT_PARTITIONS, ["transaction_id"],
+                      [f"partition_name={part}/date_key={day}" for part, day in sorted(empty)])]
+    if store.built(ROLLUP):
+        changes.append(_rollup_change(store, run, rows, sorted(day for _, day in empty)))
+    return changes
+
+
+def _rollup_change(store: Store, run: str, fact: DataFrame, cleared: list[int]) -> Change:
+    store.stage(metrics.daily_aggregates(fact), run, "rollup")
+    return Change("days", ROLLUP, "rollup", ["date_key"], ["customer_key", "product_key"], [f"date_key={day}" for day in cleared])
+
+
 def range_summary(fact: DataFrame) -> DataFrame:
     return (fact.groupBy("partition_name")
             .agg(F.count(F.lit(1)).alias("row_count"), F.min("date_key").alias("min_date_key"),
@@ -91,6 +120,11 @@ def sales_partitioned_write(spark: SparkSession, base_dir: str, store_root: str
     return range_summary(read_fact_sales(store))
 
 
+def standing_dimensions(store: Store, w: Warehouse) -> list[DataFrame]:
+    """Customers, products and locations: the store's own, or the given ones while it has none."""
+    return [store.standing(name, w.table(name)) for name in ("dim_customer", "dim_product", "dim_location")]
+
+
 # -- loads -----------------------------------------------------------------
 
 @dataclass
@@ -101,7 +135,6 @@ class LoadOutcome:
     rows_unchanged: int = 0
     rows_rejected: int = 0
     touched_days: list[int] = field(default_factory=list)
-    matched_days: list[int] = field(default_factory=list)
 
     @property
     def rows_loaded(self) -> int:
@@ -122,11 +155,13 @@ def outcome_frame(spark: SparkSession, o: LoadOutcome) -> DataFrame:
 
 def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                dim_location: DataFrame, start=None, end=None, quarantine: bool = False,
-               run_id: str | None = None, process: str = "sales_load", log: bool = True,
+               run_id: str | None = None, process: str = "sales_load",
+               log: bool | Callable[[DataFrame, DataFrame], DataFrame] = True,
                seed: DataFrame | None = None) -> LoadOutcome:
     """Load staged sales of [start, end] (of all order dates without them) into the stored fact.
 
     A store without a fact starts from ``seed``, once the batch has passed its checks.
+    ``log`` may give etl_log rows of its own from the checked rows and the stored rows that they matched.
 
     All or nothing by default: if any enriched row fails the load checks,
     nothing is written.  With ``quarantine=True`` failing rows go to
@@ -135,7 +170,7 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     the same input finds every transaction unchanged and writes nothing.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    run = run_id or store.new_run()
+    run = store.new_run()
     enriched = ops.sales_enrich(staging, dim_customer, dim_product, dim_location, start, end)
     # Intermediates are staged copies: fixed once, cheap to reread, and never recomputed from a
     # fact that the load is replacing.  All counts are taken before the fact is replaced.
@@ -146,7 +181,7 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
         store.drop_run(run)
         return LoadOutcome("FAILED", rows_rejected=n_rejected)
 
-    if seed is not None and not store.exists(FACT):
+    if seed is not None and not store.built(FACT):
         store_fact_sales(store, seed)
     fact = read_fact_sales(store)
     resolved = store.stage(ops.resolve_enriched(checked.filter(F.col("reason").isNull()).drop("reason")),
@@ -155,9 +190,9 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
                                                  F.col("total_amount").alias("_t")))
     differs = ~(F.col("quantity").eqNullSafe(F.col("_q")) & F.col("total_amount").eqNullSafe(F.col("_t")))
     # one probe of the stored transaction ids; the batch side is broadcast when small, so the
-    # fact is scanned (transaction id, range, day, quantity, total only) without a shuffle
+    # fact is scanned (keys, day, quantity, total only) without a shuffle
     matched = store.stage(fact.join(updates, "transaction_id", "inner")
-                          .select("transaction_id", "partition_name", "date_key", differs.alias("_changed")),
+                          .select("sales_key", "transaction_id", "date_key", "quantity", "total_amount", differs.alias("_changed")),
                           run, "matched")
     base = current_max(fact, "sales_key")
     new = (assign_keys(resolved.join(matched.select("transaction_id").distinct(), "transaction_id", "left_anti"),
@@ -169,14 +204,10 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     per_txn = matched.groupBy("transaction_id").agg(F.max(F.col("_changed").cast("int")).alias("_c"))
     counts = per_txn.agg(F.sum("_c").alias("u"), F.count(F.lit(1)).alias("m")).first()
     n_updated, n_matched = int(counts["u"] or 0), int(counts["m"] or 0)
-    # days with inserted or changed rows, and every stored day the batch matched (changed or
-    # not: a replayed batch refreshes these too) -- one small distinct over the staged rows
-    day_rows = (matched.select("date_key", "_changed")
-                .unionByName(fresh.select("date_key", F.lit(True).alias("_changed")))
-                .groupBy("date_key").agg(F.max(F.col("_changed").cast("int")).alias("_c")).collect())
-    days = sorted(r[0] for r in day_rows if r[1])
-    seen_days = sorted(r[0] for r in day_rows)
+    day_rows = (matched.where("_changed").select("date_key").unionByName(fresh.select("date_key")).distinct().collect())
+    days = sorted(r[0] for r in day_rows)
 
+    name, changes = run_id or run, []
     if days:
         hit = F.col("_hit").isNotNull()
         keep = fact.filter(F.col("date_key").isin(days))
@@ -186,24 +217,44 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
                             F.when(hit, F.col("_t")).otherwise(F.col(c)).alias(c)
                             if c == "total_amount" else F.col(c) for c in STORED_FACT_COLUMNS],
                           "partition_name"))
-        # the new days land complete in staging before they replace the stored ones
-        rewritten = store.stage(merged.unionByName(fresh.select(*STORED_FACT_COLUMNS, "partition_name")),
-                                run, "fact")
-        store.overwrite_partitions(rewritten, FACT, FACT_PARTITIONS, ["transaction_id"])
+        changes = fact_changes(store, run, merged.unionByName(fresh.select(*STORED_FACT_COLUMNS, "partition_name")))
+    changes += version_changes(store, run, checked.filter(F.col("reason").isNull()), matched)
     if quarantine and n_rejected:
-        store.quarantine(rejected, "sales_raw", run)
-    if log:
-        store.log_run(run, process, started, n_inserted + n_matched + n_rejected, n_inserted, n_updated,
-                      n_rejected, "SUCCESS")
+        store.stage(store.not_quarantined(rejected, "sales_raw", name).withColumn("run_id", F.lit(name)), run, "rejected")
+        changes.append(Change("rows", "quarantine/sales_raw", "rejected"))
+    if callable(log):
+        store.stage(log(checked, matched), run, "log")
+        changes.append(Change("rows", "etl_log", "log"))
+    elif log:
+        store.stage(store.log_row(name, process, started, n_inserted + n_matched + n_rejected, n_inserted, n_updated,
+                                  n_rejected, "SUCCESS", n_matched - n_updated, days), run, "log")
+        changes.append(Change("rows", "etl_log", "log"))
+    store.commit(run, changes, name)
     store.drop_run(run)
-    return LoadOutcome("SUCCESS", n_inserted, n_updated, n_matched - n_updated, n_rejected, days, seen_days)
+    return LoadOutcome("SUCCESS", n_inserted, n_updated, n_matched - n_updated, n_rejected, days)
+
+
+def version_changes(store: Store, run: str, accepted: DataFrame, matched: DataFrame) -> list[Change]:
+    """Keep the accepted sales that no earlier run brought, and the stored rows that they met as they were before.
+
+    ``matched`` holds the stored rows of all accepted transactions.
+    """
+    fresh = accepted.select(*ops.ENRICHED_COLUMNS).dropDuplicates(["transaction_id", "load_seq"])
+    before = matched.select("sales_key", "transaction_id", "quantity", "total_amount")
+    if store.exists(VERSIONS):
+        earlier = store.read(VERSIONS).select("transaction_id", "load_seq")
+        fresh = fresh.join(earlier, ["transaction_id", "load_seq"], "left_anti")
+        before = before.join(earlier, "transaction_id", "left_anti")
+    store.stage(fresh, run, "versions")
+    store.stage(before, run, "before")
+    return [Change("rows", VERSIONS, "versions"), Change("rows", BEFORE_LOADS, "before")]
 
 
 def sales_load(spark: SparkSession, base_dir: str, start=QUARTER_START, end=QUARTER_END,
                store_root: str | None = None) -> DataFrame:
     """All-or-nothing load of a date range; one outcome row."""
     store, w = Store(spark, store_root or new_run_dir(spark, "sales_load")), Warehouse(spark, base_dir)
-    outcome = load_sales(store, w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end, seed=w.fact_sales)
+    outcome = load_sales(store, w.sales_raw, *standing_dimensions(store, w), start, end, seed=w.fact_sales)
     return outcome_frame(spark, outcome)
 
 
@@ -211,7 +262,7 @@ def sales_load_quarantine(spark: SparkSession, base_dir: str, start=QUARTER_STAR
                           store_root: str | None = None) -> DataFrame:
     """Load with failing rows set aside; returns the resulting fact table."""
     store, w = Store(spark, store_root or new_run_dir(spark, "sales_load_quarantine")), Warehouse(spark, base_dir)
-    load_sales(store, w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end,
+    load_sales(store, w.sales_raw, *standing_dimensions(store, w), start, end,
                quarantine=True, process="sales_load_quarantine", seed=w.fact_sales)
     return read_fact_sales(store).select(*FACT_SALES_COLUMNS)
 
@@ -220,7 +271,15 @@ def sales_load_quarantine(spark: SparkSession, base_dir: str, start=QUARTER_STAR
 
 def build_rollup(store: Store, fact: DataFrame) -> None:
     """Write the whole rollup, one partition per day."""
-    store.overwrite_partitions(metrics.daily_aggregates(fact), ROLLUP, "date_key", ["customer_key", "product_key"])
+    store.build(metrics.daily_aggregates(fact), ROLLUP, ["date_key"], ["customer_key", "product_key"])
+
+
+def open_books(store: Store, fact: DataFrame) -> None:
+    """Start the stored fact from ``fact``, and its rollup, where the store has none yet."""
+    if not store.built(FACT):
+        store_fact_sales(store, fact)
+    if not store.built(ROLLUP):
+        build_rollup(store, read_fact_sales(store))
 
 
 def refresh_rollup_days(store: Store, fact: DataFrame, days: list[int]) -> int:
@@ -230,19 +289,13 @@ def refresh_rollup_days(store: Store, fact: DataFrame, days: list[int]) -> int:
     """
     if not days:
         return 0
-    rows = metrics.daily_aggregates(fact.filter(F.col("date_key").isin(days)))
     run = store.new_run()
-    staged = store.stage(rows, run, "rollup")
-    present = {r[0] for r in staged.select("date_key").distinct().collect()}
-    if present:
-        store.overwrite_partitions(staged.filter(F.col("date_key").isin(sorted(present))), ROLLUP, "date_key",
-                                   ["customer_key", "product_key"])
-    empty = staged.limit(0)
-    for day in sorted(set(days) - present):
-        store.overwrite_partition(empty, ROLLUP, "date_key", day)
-    created = staged.count()
+    change = _rollup_change(store, run, fact.filter(F.col("date_key").isin(days)), [])
+    held = store.spark.read.parquet(store.path(f"_staging/{run}/rollup")).groupBy("date_key").count().collect()
+    change.cleared = [f"date_key={day}" for day in sorted(set(days) - {r["date_key"] for r in held})]
+    store.commit(run, [change])
     store.drop_run(run)
-    return created
+    return sum(r["count"] for r in held)
 
 
 def read_rollup(store: Store) -> DataFrame:
@@ -252,7 +305,7 @@ def read_rollup(store: Store) -> DataFrame:
 def daily_aggregates(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Build the whole daily rollup into ``agg_daily_sales`` (one partition per day) and return it."""
     store = Store(spark, store_root or new_run_dir(spark, "daily_aggregates"))
-    build_rollup(store, Warehouse(spark, base_dir).fact_sales)
+    build_rollup(store, standing_sales(store, Warehouse(spark, base_dir).fact_sales))
     return read_rollup(store)
 
 
@@ -261,8 +314,8 @@ def daily_aggregates_refresh(spark: SparkSession, base_dir: str, day=dt.date(202
     """Replace one day of the rollup from the fact; returns that day's rows after the refresh."""
     from starmart.functions.dates import as_date, day_key
     store = Store(spark, store_root or new_run_dir(spark, "daily_aggregates_refresh"))
-    fact = Warehouse(spark, base_dir).fact_sales
-    if not store.exists(ROLLUP):
+    fact = standing_sales(store, Warehouse(spark, base_dir).fact_sales)
+    if not store.built(ROLLUP):
         build_rollup(store, fact)
     d = as_date(day)
     if not (CALENDAR[0] <= d <= CALENDAR[1]):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import sales as sales_plans
@@ -16,30 +14,18 @@ def stream_sales_refresh(spark: SparkSession, landing_dir: str, fact_sales: Data
                          checkpoint_dir: str) -> DataFrame:
     """Load arriving staged sales (failing rows quarantined) and keep the daily rollup current.
 
-    The store starts from ``fact_sales`` and its rollup.  A batch whose
-    etl_log row exists is complete and is skipped when replayed; a batch
-    that stopped part way is loaded again (the merge is idempotent) and the
-    rollup days of every stored row it matched are rebuilt.
+    The store starts from ``fact_sales`` and its rollup.  A batch counts whole,
+    with its rollup days and etl_log row, or not at all; one that counts is
+    skipped when replayed.
     """
     store = Store(spark, store_root)
-    if not store.exists(sales_plans.FACT):
-        sales_plans.store_fact_sales(store, fact_sales)
-    if not store.exists(sales_plans.ROLLUP):
-        sales_plans.build_rollup(store, sales_plans.read_fact_sales(store))
+    sales_plans.open_books(store, fact_sales)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"batch-{batch_id}"
-        if store.logged(run):
-            return
-        started = dt.datetime.now(dt.timezone.utc)
-        outcome = sales_plans.load_sales(store, batch, dim_customer, dim_product, dim_location,
-                                         quarantine=True, run_id=run, process="stream_sales_refresh", log=False)
-        days = sorted(set(outcome.touched_days) | set(outcome.matched_days))
-        sales_plans.refresh_rollup_days(store, sales_plans.read_fact_sales(store), days)
-        # logged last: a batch counts as done only once its rollup days are rebuilt
-        store.log_run(run, "stream_sales_refresh", started,
-                      outcome.rows_inserted + outcome.rows_updated + outcome.rows_unchanged + outcome.rows_rejected,
-                      outcome.rows_inserted, outcome.rows_updated, outcome.rows_rejected, outcome.status)
+        if not store.committed(run):
+            sales_plans.load_sales(store, batch, dim_customer, dim_product, dim_location, quarantine=True, run_id=run,
+                                   process="stream_sales_refresh")
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "sales_raw"), handle, checkpoint_dir, "stream_sales_refresh")
     return sales_plans.read_rollup(store)
