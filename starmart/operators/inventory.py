@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_key
@@ -134,3 +134,24 @@ def days_of_cover(snapshots: DataFrame, dim_product: DataFrame, dim_location: Da
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units_sold_window"),
                     F.coalesce(daily, F.lit(0)).cast("decimal(16,4)").alias("avg_daily_units"),
                     cover.alias("days_of_cover")))
+
+
+def stock_movements(counts: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """How stock changed since the count before, the units sold in between, and what sales do not explain.
+
+    Sales and counts meet as one row per product, location and day.  A running
+    total of units sold gives the units between any two counts as a difference.
+    """
+    where = ["product_key", "location_key"]
+    sold = (fact_sales.groupBy(*where, F.col("date_key").alias("day")).agg(F.sum("quantity").alias("units")))
+    counted = counts.select(*where, F.col("snapshot_date_key").alias("day"), F.struct("quantity_on_hand", "unit_cost").alias("count"))
+    in_order = Window.partitionBy(*where).orderBy("day")
+    upto = F.sum(F.coalesce("units", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = counted.join(sold, [*where, "day"], "full").withColumn("sold", upto).where("count is not null")
+    before = F.lag(F.struct("day", "count.quantity_on_hand", "sold")).over(in_order)
+    change = (F.col("count.quantity_on_hand") - F.col("before.quantity_on_hand")).cast("long")
+    units = F.col("sold") - F.col("before.sold")
+    return (totals.withColumn("before", before).where("before is not null")
+            .select(F.col("day").alias("snapshot_date_key"), *where, F.col("before.day").alias("previous_date_key"),
+                    change.alias("stock_change"), units.alias("units_sold"), (change + units).alias("unexplained"),
+                    ((change + units) * F.col("count.unit_cost")).cast("decimal(22,2)").alias("unexplained_value")))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import inventory as ops
+from starmart.operators import sales as sales_ops
+from starmart.plans import sales
 from starmart.plans.store import Store
 from starmart.session import new_run_dir
 from starmart.sources import Warehouse
@@ -65,3 +67,45 @@ SELECT snapshot_date_key, product_key, location_key, inventory_key, quantity_on_
 FROM t WHERE product_key IN (SELECT product_key FROM dim_product)
   AND location_key IN (SELECT location_key FROM dim_location)
 """
+
+
+def inventory_movements(spark: SparkSession, base_dir: str, start=sales.QUARTER_START, end=sales.QUARTER_END) -> DataFrame:
+    """Stock movements between counts, against the sales as they are once the staged ones of the range are loaded."""
+    w = Warehouse(spark, base_dir)
+    counts, _ = ops.inventory_load_rows(w.inventory_snapshots, w.dim_product, w.dim_location)
+    enriched = sales_ops.sales_enrich(w.sales_raw, w.dim_customer, w.dim_product, w.dim_location, start, end)
+    accepted = enriched.where(sales_ops.load_reject_reason(enriched).isNull())
+    merged = sales_ops.merge_sales(w.fact_sales, sales_ops.resolve_enriched(accepted), base_key=0)
+    first = counts.agg(F.min("snapshot_date_key")).first()[0]  # earlier sales lie before every count
+    return ops.stock_movements(counts, merged.where(F.col("date_key") >= F.lit(first)))
+
+
+INVENTORY_MOVEMENTS_SQL = f"""
+WITH i AS ({INVENTORY_LOAD_SQL}),
+e AS (
+  SELECT * FROM ({sales.SALES_ENRICH_SQL})
+  WHERE quantity > 0 AND unit_price >= 0 AND total_amount IS NOT NULL
+    AND coalesce(length(order_number), 0) <= 100 AND coalesce(length(payment_method), 0) <= 50),
+r AS (
+  SELECT transaction_id, arg_min(date_key, load_seq) AS date_key, arg_min(product_key, load_seq) AS product_key,
+         arg_min(location_key, load_seq) AS location_key, arg_max(quantity, load_seq) AS quantity
+  FROM e GROUP BY transaction_id),
+f AS (
+  SELECT f.date_key, f.product_key, f.location_key, coalesce(r.quantity, f.quantity) AS quantity
+  FROM fact_sales f LEFT JOIN r ON r.transaction_id = f.transaction_id
+  UNION ALL
+  SELECT date_key, product_key, location_key, quantity FROM r WHERE transaction_id NOT IN (SELECT transaction_id FROM fact_sales)),
+c AS (
+  SELECT *, lag(snapshot_date_key) OVER w AS before, lag(quantity_on_hand) OVER w AS had FROM i
+  WINDOW w AS (PARTITION BY product_key, location_key ORDER BY snapshot_date_key)),
+m AS (
+  SELECT c.snapshot_date_key, c.product_key, c.location_key, c.before, any_value(c.quantity_on_hand - c.had) AS change,
+         any_value(c.unit_cost) AS unit_cost, coalesce(sum(f.quantity), 0) AS sold
+  FROM c LEFT JOIN f ON f.product_key = c.product_key AND f.location_key = c.location_key
+       AND f.date_key > c.before AND f.date_key <= c.snapshot_date_key
+  WHERE c.before IS NOT NULL GROUP BY ALL)
+SELECT snapshot_date_key, product_key, location_key, before AS previous_date_key, CAST(change AS BIGINT) AS stock_change,
+       CAST(sold AS BIGINT) AS units_sold, CAST(change + sold AS BIGINT) AS unexplained,
+       CAST((change + sold) * unit_cost AS DECIMAL(22,2)) AS unexplained_value
+FROM m
+"""

@@ -418,3 +418,26 @@ SELECT k.product_id, k.location_id, k.quantity_available, k.stock_status,
             / CAST(round(u.units / 28.0, 4) AS DECIMAL(16,4)), 1) AS DECIMAL(20,1)) END AS days_of_cover
 FROM k LEFT JOIN u ON u.product_key = k.product_key AND u.location_key = k.location_key
 """
+
+
+def sales_margin_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margins by year, product category and region, with every subtotal and the grand total."""
+    w = Warehouse(spark, base_dir)
+    return reports.margin_cube(w.fact_sales, w.dim_product, w.dim_location)
+
+
+SALES_MARGIN_CUBE_SQL = """
+WITH s AS (
+  SELECT CAST(f.date_key // 10000 AS INT) AS year, p.category, l.region, f.quantity, f.total_amount, f.profit_amount, f.customer_key
+  FROM fact_sales f LEFT JOIN dim_product p ON p.product_key = f.product_key LEFT JOIN dim_location l ON l.location_key = f.location_key),
+g AS (
+  SELECT grouping(year) = 1 AS all_years, grouping(category) = 1 AS all_categories, grouping(region) = 1 AS all_regions,
+         year, category, region, CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+         CAST(sum(profit_amount) AS DECIMAL(22,2)) AS total_profit, count(DISTINCT customer_key) AS unique_customers
+  FROM s GROUP BY CUBE (year, category, region))
+SELECT *, CASE WHEN total_revenue <> 0 THEN
+         CAST(sign(total_profit) * sign(total_revenue) * ((abs(CAST(total_profit * 100 AS HUGEINT)) * 200000000
+              + abs(CAST(total_revenue * 100 AS HUGEINT))) // (2 * abs(CAST(total_revenue * 100 AS HUGEINT)))) AS DECIMAL(31,0))
+         * 0.000001 END AS profit_margin_percent
+FROM g
+"""
