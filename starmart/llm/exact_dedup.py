@@ -71,9 +71,18 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without their copies, all columns as they were.
 
-    A ``doc_id`` that is NULL or has several texts loses only the texts that are copies.
+    A ``doc_id`` that is NULL or has several texts loses only the texts that
+    are copies.  Of rows that share both, one stays.
     """
-    gone = (duplicate_groups(docs).where(~F.col("kept"))
-            .select(F.col("doc_id").alias("_copy_id"), F.col("digest").alias("_copy_digest")).checkpoint())
-    same = F.col("doc_id").eqNullSafe(F.col("_copy_id")) & (sha256(without_blanks(F.col("text"))) == F.col("_copy_digest"))
-    return docs.join(broadcast_if_small(gone), same, "left_anti")
+    id_of, digest = F.col("_copy_id"), F.col("_copy_digest")
+    found = (duplicate_groups(docs).where("group_size > 1")
+             .groupBy(F.col("doc_id").alias("_copy_id"), F.col("digest").alias("_copy_digest"))
+             .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).checkpoint())
+    same = F.col("doc_id").eqNullSafe(id_of) & (sha256(without_blanks(F.col("text"))) == digest)
+    gone = found.where("not kept or rows > 1").select("_copy_id", "_copy_digest")
+    left = docs.join(broadcast_if_small(gone), same, "left_anti")
+    repeated = found.where("kept and rows > 1").select("_copy_id", "_copy_digest")
+    if repeated.isEmpty():
+        return left
+    one = docs.join(broadcast_if_small(repeated), same).dropDuplicates(["_copy_id", "_copy_digest"])
+    return left.unionByName(one.select(*docs.columns))

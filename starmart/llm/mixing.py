@@ -19,6 +19,7 @@ from starmart.session import checkpoint_root
 # Documents of one leaf are cut into slots of about this many before they are put in order.
 SLOT_ROWS = 10_000
 NONE = "(none)"
+SEED = 7
 _PLACES = 2 ** 40
 
 
@@ -41,8 +42,12 @@ def allot(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mappin
     ``budget_share`` is the total budget over the tokens there are; each leaf
     can give at most ``max_epochs`` times its tokens.
     """
-    able = leaves.withColumn("able", F.col("tokens").cast("double") * max_epochs)
-    total = F.sum("able").over(Window.partitionBy(F.lit(0))) * F.lit(budget_share / max_epochs)
+    wanted = F.lit(True)
+    for level in levels:
+        wanted = wanted & (_weight(level, weights) > 0)
+    able = leaves.withColumn("able", F.when(wanted, F.col("tokens").cast("double") * max_epochs).otherwise(F.lit(0.0)))
+    tokens = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    total = F.lit(float(tokens) * budget_share)
     shares = None
     above: list[str] = []
     for level in levels:
@@ -64,16 +69,22 @@ def allot(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mappin
     return leaves.join(shares, list(levels)).withColumn("budget", F.greatest(F.lit(0), F.floor(F.col("budget") + F.lit(1e-6))))
 
 
+def place(epoch: Column, doc_id: Column, seed: int = SEED) -> Column:
+    """Where a document lies in its leaf's order of an epoch (from 0); each epoch has an order of its own."""
+    return F.pmod(F.xxhash64(F.lit(seed), epoch.cast("long"), F.coalesce(doc_id, F.lit(-1))), F.lit(_PLACES))
+
+
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
-        budget_share: float = 0.8, max_epochs: int = 2, seed: int = 7, tokens: Column | None = None) -> DataFrame:
-    """All documents with ``mix_leaf``, ``mix_tokens``, ``mix_copies`` (how often it is read) and ``mix_place``.
+        budget_share: float = 0.8, max_epochs: int = 2, seed: int = SEED, tokens: Column | None = None) -> DataFrame:
+    """All documents with ``mix_leaf``, ``mix_tokens``, ``mix_copies`` (how often it is read) and ``mix_place`` (in the last epoch).
 
     ``levels`` names the tree's levels from the top, each with its column;
     NULL there counts as ``(none)``.  ``weights`` gives values of a level their
     weight among siblings; others weigh 1, and weight 0 leaves a subtree out.
     Rows that repeat a ``doc_id`` are read or left together.  The document
     that crosses a leaf's budget is taken if at least half of it fits.
-    An empty table gives an empty one.  Existing columns stay as they are.
+    An empty table gives an empty one.  Columns that already have one of the
+    four names are replaced, all others stay as they are.
     """
     checkpoint_root(docs.sparkSession)
     # the leaf as one text: levels joined by a character that is rare in names, and never null
@@ -89,10 +100,10 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
             .select("mix_leaf", "_epochs", (F.col("budget") - F.col("_epochs") * F.col("tokens")).alias("_rest"),
                     F.ceil(F.col("rows") / SLOT_ROWS).cast("long").alias("_slots"))).checkpoint()
 
-    place = F.pmod(F.xxhash64(F.lit(seed), F.col("_epochs"), F.coalesce(F.col("doc_id"), F.lit(-1))), F.lit(_PLACES))
+    last_place = place(F.col("_epochs"), F.col("doc_id"), seed)
     slot = F.floor(F.col("mix_place") * F.col("_slots") / F.lit(_PLACES))
     placed = (narrow.join(broadcast_if_small(plan), "mix_leaf")
-              .withColumn("mix_place", place).withColumn("_slot", slot))
+              .withColumn("mix_place", last_place).withColumn("_slot", slot))
     # where the last, unfinished epoch of each leaf ends: first its slot, then the place in that slot
     slots = placed.groupBy("mix_leaf", "_slot").agg(F.sum("mix_tokens").alias("_sum"), F.first("_rest").alias("_rest"))
     upto = F.sum("_sum").over(Window.partitionBy("mix_leaf").orderBy("_slot"))
@@ -107,5 +118,5 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     cut = broadcast_if_small(plan.drop("_slots", "_rest").join(inside, "mix_leaf", "left").checkpoint())
     # a leaf without an end gives its whole last epoch only if nothing was left over to cut
     more = F.when(F.col("_end").isNull(), F.lit(0)).otherwise((F.col("mix_place") < F.col("_end")).cast("int"))
-    return (sized.join(cut, "mix_leaf").withColumn("mix_place", place)
+    return (sized.join(cut, "mix_leaf").withColumn("mix_place", last_place)
             .withColumn("mix_copies", (F.col("_epochs") + more).cast("int")).drop("_epochs", "_end"))

@@ -41,6 +41,9 @@ def measures(text: str | None) -> list[float]:
             share(DIGITS), share(STOPS), share(b"|"), size / n, len(set(lines)) / len(lines), len(lines) / n]
 
 
+N_MEASURES = len(measures(None))
+
+
 @dataclass
 class Judge:
     """A fitted model: bin edges per measure, a weight per bin, the threshold and the spread of scores."""
@@ -67,7 +70,7 @@ class Judge:
 
 def fit(seen: np.ndarray, good: np.ndarray, bins: int = 16, rounds: int = 400, pairs: int = 4096, seed: int = 3) -> Judge:
     """Fit the weights to random (good, bad) pairs, then set the threshold at the best quantile of scores."""
-    edges = np.quantile(seen, np.linspace(0, 1, bins + 1)[1:-1], axis=0).T if len(seen) else np.zeros((12, bins - 1))
+    edges = np.quantile(seen, np.linspace(0, 1, bins + 1)[1:-1], axis=0).T if len(seen) else np.zeros((N_MEASURES, bins - 1))
     judge = Judge(edges, np.zeros(len(edges) * bins))
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
@@ -115,7 +118,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Judge:
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) / F.lit(2.0 ** 30)
     chosen = known.where(place < share).limit(2 * most)
     rows = measured(docs.join(F.broadcast(chosen), "doc_id"), "quality").select("quality", "measures").collect()
-    return fit(np.array([row.measures for row in rows]).reshape(len(rows), -1), np.array([row.quality == 1 for row in rows], bool))
+    return fit(np.array([row.measures for row in rows], float).reshape(len(rows), N_MEASURES), np.array([row.quality == 1 for row in rows], bool))
 
 
 def judge_texts(docs: DataFrame, judge: Judge) -> DataFrame:

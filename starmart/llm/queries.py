@@ -46,8 +46,8 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     leaf = F.from_json("mix_leaf", "array<string>")
     return (mixed.where("mix_copies > 0")
             .select("doc_id", leaf[0].alias("domain"), leaf[1].alias("language"), leaf[2].alias("source"),
-                    F.col("mix_tokens").alias("n_tokens"), F.explode(F.sequence(F.lit(1), "mix_copies")).alias("epoch"),
-                    F.col("mix_place").alias("place")))
+                    F.col("mix_tokens").alias("n_tokens"), F.explode(F.sequence(F.lit(1), "mix_copies")).alias("epoch"))
+            .withColumn("place", mixing.place(F.col("epoch") - 1, F.col("doc_id"))))
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
