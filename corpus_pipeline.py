@@ -6,7 +6,9 @@ result is written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,24 @@ from starmart.sources import read_table
 
 # Texts whose words speak less clearly than this for any one language go.
 LEAST_CERTAIN = 0.4
+# What the stages read; other columns pass them by under names that no stage uses.
+READ = ("doc_id", "text", "lang", "source")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def passing_others(stage: Stage) -> Stage:
+    """A stage that returns the columns it was given, whatever their names."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        apart = {name: f"_other{i}" for i, name in enumerate(docs.columns) if name not in READ}
+        kept = stage(spark, docs.withColumnsRenamed(apart), base_dir)
+        return kept.withColumnsRenamed({new: name for name, new in apart.items()}).select(*docs.columns)
+
+    return run
+
+
+@passing_others
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts without a clear language; fill in the language where it was missing.
 
@@ -32,16 +50,19 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return (told.where(F.col("score") >= LEAST_CERTAIN).withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns))
 
 
+@passing_others
 def no_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one of all texts that are equal but for white space."""
     return exact_dedup.drop_copies(docs)
 
 
+@passing_others
 def no_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates: 80 percent of their five-word shingles in common."""
     return ngram_join.one_of_each(docs)
 
 
+@passing_others
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Trim sources that are over-represented, down to nine tenths of all tokens; nothing is repeated."""
     levels = {"domain": queries.domain(), "language": F.col("lang"), "source": F.col("source")}
