@@ -50,10 +50,22 @@ def set_tokens(values: np.ndarray, sizes: np.ndarray, tokens: int) -> np.ndarray
     return out
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A small number for each value, the same for equal ones, and how often each number occurs."""
+    order = np.argsort(values).astype(np.int32)
+    ordered = values[order]
+    new = np.zeros(len(values), np.int32)
+    new[1:] = ordered[1:] != ordered[:-1]
+    del ordered
+    column = np.empty(len(values), np.int32)
+    column[order] = np.cumsum(new, dtype=np.int32)
+    return column, np.bincount(column)
+
+
 def similar(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links ``(i, j)`` that connect the sets with ``100 * intersection >= percent * union`` as all such pairs do."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    _, column, shared = np.unique(values, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    column, shared = _numbered(values)
     # a set overlaps any other at most as far as it overlaps the union of all others
     bound = np.bincount(owner, shared[column] > 1, len(sizes))
     fit = 100 * bound >= percent * sizes
@@ -160,6 +172,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         shingles = shingles.take(pa.array(first))
         sizes = np.diff(shingles.offsets.to_numpy())
         i, j = similar(shingles.flatten().to_numpy(), sizes, percent)
+        del cell, shingles
+        pa.default_memory_pool().release_unused()
         return pa.table({"a": names[i], "b": names[j]})
 
     links = (opened.join(found.withColumnRenamed("doc_id", "doc"), "doc").select("cell", "doc", "shingles")
