@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import inventory as ops
 from starmart.operators import sales as sales_ops
-from starmart.plans import sales
+from starmart.operators import transfers
+from starmart.plans import REPORTING_DATE, sales
 from starmart.plans.store import Store
 from starmart.session import new_run_dir
 from starmart.sources import Warehouse
@@ -109,3 +110,9 @@ SELECT snapshot_date_key, product_key, location_key, before AS previous_date_key
        CAST((change + sold) * unit_cost AS DECIMAL(22,2)) AS unexplained_value
 FROM m
 """
+
+
+def stock_transfer_plan(spark: SparkSession, base_dir: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Today's transfers between locations: as many shortages as possible filled over the shortest distances."""
+    w = Warehouse(spark, base_dir)
+    return transfers.transfer_plan(ops.todays_stock(w.inventory_snapshots, w.dim_product, w.dim_location, as_of), w.dim_location)
