@@ -19,7 +19,7 @@ TOP_N = 3
 PRODUCT_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?/p/([^?]+)"
 
 
-def _new_first_copies(store: Store, batch: DataFrame, batch_id: int) -> DataFrame:
+def new_first_copies(store: Store, batch: DataFrame, batch_id: int) -> DataFrame:
     """Earliest copy of each event id that no earlier batch has seen; records them as seen.
 
     The stream arrives in received_at order, so the first batch holding an
@@ -59,7 +59,7 @@ def stream_event_type_counts(spark: SparkSession, landing_dir: str, store_root:
     store = Store(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_copies(store, batch, batch_id)
+        fresh = new_first_copies(store, batch, batch_id)
         late = F.col("received_at") > F.col("event_timestamp") + F.expr(f"INTERVAL {LATE_AFTER}")
         write_batch(fresh.where(late), store, "late_events", batch_id)
         hourly = (fresh.where(~late)
@@ -110,7 +110,7 @@ def stream_session_windows(spark: SparkSession, landing_dir: str, store_root: st
     state = BucketedState(store, SESSIONS, ["customer_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = (_new_first_copies(store, batch, batch_id).where(F.col("customer_id").isNotNull())
+        fresh = (new_first_copies(store, batch, batch_id).where(F.col("customer_id").isNotNull())
                  .select("customer_id", F.col("event_timestamp").alias("start"),
                          F.col("event_timestamp").alias("end"), F.lit(1).cast("bigint").alias("events")))
         touched_buckets = state.touched(fresh.select("customer_id"))
@@ -166,7 +166,7 @@ def stream_top_products_sliding(spark: SparkSession, landing_dir: str, store_roo
     state = BucketedState(store, VIEWS, ["window_start"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        views = product_views(_new_first_copies(store, batch, batch_id))
+        views = product_views(new_first_copies(store, batch, batch_id))
         hour = F.date_trunc("hour", "event_timestamp")
         starts = F.transform(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1)),
                              lambda k: hour - F.make_interval(hours=k))

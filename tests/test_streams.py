@@ -1,10 +1,10 @@
 import pytest
 
-from starmart.streaming import inventory, web
+from starmart.streaming import carts, inventory, web
 
 
 @pytest.mark.parametrize("stream", [web.stream_event_type_counts, web.stream_session_windows, web.stream_top_products_sliding,
-                                    inventory.stream_inventory_alerts])
+                                    inventory.stream_inventory_alerts, carts.stream_abandoned_carts])
 def test_nothing_landed_yet_gives_no_rows(spark, tmp_path, stream):
     (tmp_path / "landing").mkdir()
     found = stream(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "progress"))
