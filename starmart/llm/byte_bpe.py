@@ -103,20 +103,32 @@ class Encoder:
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
 
 
-def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """``doc_id, token_ids`` of every whole text; NULL and empty texts have no ids."""
+def spell(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode(docs: DataFrame, tokens: list[bytes], check: bool = False) -> DataFrame:
+    """``doc_id, token_ids`` of every whole text; NULL and empty texts have no ids.
+
+    With ``check``, the ids are decoded in the same pass, which spares sending
+    them to a second set of workers: ``decoded`` holds the bytes they stand for.
+    """
     model = docs.sparkSession.sparkContext.broadcast(piece_model(tokens))
+    known = docs.sparkSession.sparkContext.broadcast(tokens) if check else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model.value)
         for batch in pieces(batches):
             ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "token_ids"])
+            found = {"doc_id": batch.column(0), "token_ids": pa.ListArray.from_arrays(ends, np.concatenate(ids))}
+            if known:
+                found["decoded"] = pa.array([spell(row, known.value) for row in ids], pa.binary())
+            yield pa.RecordBatch.from_pydict(found)
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, token_ids array<int>"))
+            .mapInArrow(run, "doc_id long, token_ids array<int>" + ", decoded binary" * check))
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -125,7 +137,6 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     @F.pandas_udf("binary")
     def spelled(ids):
-        token = known.value.__getitem__
-        return ids.map(lambda row: b"" if row is None else b"".join(map(token, row.tolist())))
+        return ids.map(lambda row: b"" if row is None else spell(row, known.value))
 
     return encoded.withColumn("decoded", spelled("token_ids"))
