@@ -73,7 +73,7 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each text, with the digest of the text they decode to."""
     tokens = byte_bpe.read_ranks(spark, queries.ranks_path(None))
-    coded = byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens)
+    coded = byte_bpe.encode(docs, tokens, check=True)
     return coded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
