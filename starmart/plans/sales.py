@@ -14,6 +14,7 @@ from starmart.operators import metrics
 from starmart.operators import sales as ops
 from starmart.functions.joins import broadcast_if_small
 from starmart.operators.keys import assign_keys, current_max
+from starmart.plans.lookups import customer_lookup
 from starmart.plans.store import Change, Store
 from starmart.schemas import FACT_SALES_COLUMNS, STORED_FACT_COLUMNS
 from starmart.session import new_run_dir
@@ -171,7 +172,7 @@ def load_sales(store: Store, staging: DataFrame, dim_customer: DataFrame, dim_pr
     """
     started = dt.datetime.now(dt.timezone.utc)
     run = store.new_run()
-    enriched = ops.sales_enrich(staging, dim_customer, dim_product, dim_location, start, end)
+    enriched = ops.sales_enrich(staging, customer_lookup(store, dim_customer), dim_product, dim_location, start, end)
     # Intermediates are staged copies: fixed once, cheap to reread, and never recomputed from a
     # fact that the load is replacing.  All counts are taken before the fact is replaced.
     checked = store.stage(enriched.withColumn("reason", ops.load_reject_reason(enriched)), run, "checked")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import customers as ops
 from starmart.operators.keys import current_max
+from starmart.plans.lookups import customer_lookup
 from starmart.plans.store import Store
 from starmart.streaming.runner import (BucketedState, read_arrivals, read_batches_before, run_until_caught_up,
                                        write_batch)
@@ -30,7 +31,7 @@ def stream_customer_changes(spark: SparkSession, landing_dir: str, dim_customer:
     skipped, so no change is applied twice.
     """
     store = Store(spark, store_root)
-    state = BucketedState(store, DIM, ["customer_id"], initial=dim_customer.select(*ops.DIM_COLUMNS))
+    state = BucketedState(store, DIM, ["customer_id"], initial=store.standing("dim_customer", dim_customer).select(*ops.DIM_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
@@ -38,7 +39,7 @@ def stream_customer_changes(spark: SparkSession, landing_dir: str, dim_customer:
         done = read_batches_before(store, STATUS, batch_id)
         changes = batch if done is None else batch.join(done.select("change_seq"), "change_seq", "left_anti")
         run = f"batch-{batch_id}"
-        detected = store.stage(ops.detect_changes(changes, dim), run, "detected")
+        detected = store.stage(ops.detect_changes(changes, customer_lookup(store, dim)), run, "detected")
         result, _, touched = ops.apply_scd2(dim, detected, as_of, now)
         earlier_audit = read_batches_before(store, AUDIT, batch_id)
         base = current_max(earlier_audit, "audit_id") if earlier_audit is not None else 0

@@ -24,8 +24,8 @@ def stream_sales_refresh(spark: SparkSession, landing_dir: str, fact_sales: Data
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"batch-{batch_id}"
         if not store.committed(run):
-            sales_plans.load_sales(store, batch, dim_customer, dim_product, dim_location, quarantine=True, run_id=run,
-                                   process="stream_sales_refresh")
+            sales_plans.load_sales(store, batch, store.standing("dim_customer", dim_customer), dim_product, dim_location,
+                                   quarantine=True, run_id=run, process="stream_sales_refresh")
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "sales_raw"), handle, checkpoint_dir, "stream_sales_refresh")
     return sales_plans.read_rollup(store)

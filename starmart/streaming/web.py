@@ -42,7 +42,7 @@ def stream_web_events(spark: SparkSession, landing_dir: str, dim_customer: DataF
     store = Store(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        web_plans.load_web_events(store, batch, dim_customer, run_id=f"batch-{batch_id}")
+        web_plans.load_web_events(store, batch, store.standing("dim_customer", dim_customer), run_id=f"batch-{batch_id}")
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir, "stream_web_events")
     return web_plans.read_web_fact(store)
