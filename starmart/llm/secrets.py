@@ -21,21 +21,37 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # The longest runs of characters that keys are written in; a hex run of 32 lies inside one.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# Digests by their number of hex digits, UUIDs, and names made of words, numbers and joints.
+# Digests by their number of hex digits, UUIDs, and what names are made of: words, numbers and joints.
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.I)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 NAME = re.compile(r"[_/=+-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[_/=+-]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[_/=+-]*")
 
 
+# Shorter ones are mostly abbreviations, which say nothing.
+WORD = re.compile(r"[a-z]{4,}")
+WORDS = 0.8
+# With fewer letters in its words, a name is too short to judge.
+LEAST_LETTERS = 10
+
+
 def looks_random(run: str, encoding: tiktoken.Encoding, most: float) -> bool:
-    """Fewer than ``most`` characters per token, and neither a digest nor an identifier."""
-    if DIGEST.fullmatch(run) or UUID.fullmatch(run) or NAME.fullmatch(run):
+    """Fewer than ``most`` characters per token, and neither a digest nor an identifier.
+
+    Numbers and joints take many tokens in any identifier, so one that is made
+    of separate words is judged by its words alone; one without words is a number.
+    Rare words take more tokens than prose, so words must stay below ``WORDS`` of the bound;
+    about half of all random strings of letters alone do.
+    """
+    if DIGEST.fullmatch(run) or UUID.fullmatch(run) or len(run) >= most * len(encoding.encode_ordinary(run)):
         return False
-    return len(run) < most * len(encoding.encode_ordinary(run))
+    if not NAME.fullmatch(run):
+        return True
+    words = WORD.findall(run.lower())
+    return LEAST_LETTERS <= sum(map(len, words)) < WORDS * most * sum(len(encoding.encode_ordinary(word)) for word in words)
 
 
 def find(text: str, encoding: tiktoken.Encoding, most: float) -> list[tuple[int, int, int]]:
