@@ -11,11 +11,13 @@ from starmart import schemas
 from starmart.plans.store import Store
 
 
-def read_arrivals(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``landing_dir`` (oldest first)."""
-    return (spark.readStream.schema(schemas.TABLES[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """Stream the Parquet files landing in ``landing_dir``.
+
+    A batch takes all files that have landed since the last one, so an arrival
+    may be written by many tasks and its files may come in any order.
+    """
+    return spark.readStream.schema(schemas.TABLES[table]).parquet(landing_dir)
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str,

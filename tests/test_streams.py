@@ -1,5 +1,9 @@
+import datetime as dt
+import time
+
 import pytest
 
+from starmart import schemas
 from starmart.streaming import carts, inventory, web
 
 
@@ -9,3 +13,16 @@ def test_nothing_landed_yet_gives_no_rows(spark, tmp_path, stream):
     (tmp_path / "landing").mkdir()
     found = stream(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "progress"))
     assert found.columns and found.isEmpty()
+
+
+def test_an_arrival_of_several_files_counts_each_event_by_its_earliest_copy(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1, 12, tzinfo=dt.timezone.utc)
+    names = [field.name for field in schemas.struct_type("web_events")]
+    # a click made up for the test; the copy that came two days later is in the older file
+    for days in (2, 0):
+        click = dict(event_id="1", event_type="page_view", event_timestamp=at, received_at=at + dt.timedelta(days=days))
+        (spark.createDataFrame([tuple(click.get(name) for name in names)], schemas.TABLES["web_events"])
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / "landing")))
+        time.sleep(0.05)
+    found = web.stream_event_type_counts(spark, *(str(tmp_path / name) for name in ("landing", "store", "progress")))
+    assert [(row.event_type, row.events) for row in found.collect()] == [("page_view", 1)]
