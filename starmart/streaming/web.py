@@ -139,7 +139,7 @@ def stream_session_windows(spark: SparkSession, landing_dir: str, store_root: st
 
 # -- sliding top products ------------------------------------------------------
 
-VIEWS = "state/product_views"
+VIEWS = "state/hourly_product_views"
 
 
 def product_views(events: DataFrame) -> DataFrame:
@@ -149,6 +149,14 @@ def product_views(events: DataFrame) -> DataFrame:
             .select(pid.alias("product_id"), "event_timestamp"))
 
 
+def window_counts(hourly: DataFrame) -> DataFrame:
+    """Views per window and product: each hour counts in every window that covers it."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1)),
+                         lambda k: F.col("hour") - F.make_interval(hours=k))
+    return (hourly.select(F.explode(starts).alias("window_start"), "product_id", "views")
+            .groupBy("window_start", "product_id").agg(F.sum("views").cast("bigint").alias("views")))
+
+
 def top_per_window(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     ranked = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("product_id"))
     return (counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)
@@ -159,30 +167,28 @@ def stream_top_products_sliding(spark: SparkSession, landing_dir: str, store_roo
                                 checkpoint_dir: str) -> DataFrame:
     """Top products by views in 24-hour windows starting every hour.
 
-    View counts per (window, product) live in window hash buckets; a batch
-    adds its views to the windows it touches and rewrites only those buckets.
+    View counts per (hour, product) live in hour hash buckets; a batch adds its
+    views to the hours it touches and rewrites only those buckets.  Windows are
+    summed up from the hours when they are read, so a view is kept once and not
+    once for each of the windows that hold it.
     """
     store = Store(spark, store_root)
-    state = BucketedState(store, VIEWS, ["window_start"])
+    state = BucketedState(store, VIEWS, ["hour"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         views = product_views(new_first_copies(store, batch, batch_id))
-        hour = F.date_trunc("hour", "event_timestamp")
-        starts = F.transform(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1)),
-                             lambda k: hour - F.make_interval(hours=k))
-        counted = store.stage(views.select("product_id", F.explode(starts).alias("window_start"))
-                              .groupBy("window_start", "product_id").agg(F.count(F.lit(1)).alias("views")),
-                              f"batch-{batch_id}", "views")
-        touched_buckets = state.touched(counted.select("window_start"))
+        counted = store.stage(views.groupBy(F.date_trunc("hour", "event_timestamp").alias("hour"), "product_id")
+                              .agg(F.count(F.lit(1)).alias("views")), f"batch-{batch_id}", "views")
+        touched_buckets = state.touched(counted.select("hour"))
         if not touched_buckets:
             store.drop_run(f"batch-{batch_id}")
             return
         previous = state.current(batch_id, touched_buckets)
         merged = counted if previous is None else previous.unionByName(counted)
-        merged = merged.groupBy("window_start", "product_id").agg(F.sum("views").cast("bigint").alias("views"))
+        merged = merged.groupBy("hour", "product_id").agg(F.sum("views").cast("bigint").alias("views"))
         state.write(merged, batch_id, touched_buckets)
         store.drop_run(f"batch-{batch_id}")
 
     run_until_caught_up(read_arrivals(spark, landing_dir, "web_events"), handle, checkpoint_dir,
                         "stream_top_products_sliding")
-    return top_per_window(state.final("window_start timestamp, product_id string, views bigint"))
+    return top_per_window(window_counts(state.final("hour timestamp, product_id string, views bigint")))

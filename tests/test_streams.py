@@ -26,3 +26,23 @@ def test_an_arrival_of_several_files_counts_each_event_by_its_earliest_copy(spar
         time.sleep(0.05)
     found = web.stream_event_type_counts(spark, *(str(tmp_path / name) for name in ("landing", "store", "progress")))
     assert [(row.event_type, row.events) for row in found.collect()] == [("page_view", 1)]
+
+
+def test_a_view_is_kept_once_however_many_windows_hold_it(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1, 12, 30, tzinfo=dt.timezone.utc)
+    names = [field.name for field in schemas.struct_type("web_events")]
+    # clicks made up for the test: two views of one product in the same hour, then one of another product an hour later
+    clicks = [dict(event_id=str(i), event_type="page_view", page_url=f"/p/{product}", event_timestamp=at + dt.timedelta(hours=hours), received_at=at)
+              for i, (product, hours) in enumerate([("a", 0), ("a", 0), ("b", 1)])]
+    dirs = [str(tmp_path / name) for name in ("landing", "store", "progress")]
+    for arrival in (clicks[:1], clicks[1:]):
+        (spark.createDataFrame([tuple(click.get(name) for name in names) for click in arrival], schemas.TABLES["web_events"])
+         .write.mode("append").parquet(dirs[0]))
+        found = web.stream_top_products_sliding(spark, *dirs)
+    counts = {}
+    for row in found.collect():
+        counts.setdefault(row.window_start, []).append((row["rank"], row.product_id, row.views))
+    assert len(counts) == 25
+    assert sorted(counts.values()) == [[(1, "a", 2)]] + [[(1, "a", 2), (2, "b", 1)]] * 23 + [[(1, "b", 1)]]
+    kept = [spark.read.parquet(str(path)).where("_present").count() for path in (tmp_path / "store" / "state").glob("*product_views/bucket=*/batch_id=1")]
+    assert sum(kept) == 2
