@@ -17,8 +17,9 @@ def run_history(runs: DataFrame, checked: DataFrame, matched: DataFrame) -> Data
     by run, each accepted version of a transaction is compared with the one before it.
     """
     rejected = checked.where("reason is not null").groupBy("load_seq").agg(F.count(F.lit(1)).alias("rows_rejected"))
+    # brought together by transaction once, for every step up to the counts
     versions = checked.where("reason is null").select("transaction_id", "load_seq", "date_key", "quantity", "total_amount") \
-        .dropDuplicates(["transaction_id", "load_seq"])
+        .repartition("transaction_id").dropDuplicates(["transaction_id", "load_seq"])
     in_order = Window.partitionBy("transaction_id").orderBy("load_seq")
     steps = versions.select("*", F.lag(F.struct("quantity", "total_amount")).over(in_order).alias("_last"),
                             F.first("date_key").over(in_order).alias("_first_day"))
