@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.joins import broadcast_if_small
+from starmart.functions.joins import broadcast_if_small, is_small
 from starmart.operators import load_runs as ops
 from starmart.plans import sales
 from starmart.plans.store import ETL_LOG_SCHEMA, Change, Store
@@ -77,10 +77,12 @@ def undo_run(store: Store, load_seq: int) -> bool:
     restored = store.stage(sales.with_range(ops.without_run(affected.select(*STORED_FACT_COLUMNS), others, before)), run, "restored")
     places = affected.select("partition_name", "date_key").union(restored.select("partition_name", "date_key")).distinct().collect()
     days = sorted({p.date_key for p in places})
-    kept = (fact.where(F.col("date_key").isin(days))
-            .join(broadcast_if_small(affected.select("sales_key")), "sales_key", "left_anti"))
+    # a broadcast leaves the other rows of these days where they are; the few restored ones join them as they come
+    few = is_small(affected)
+    gone_keys = affected.select("sales_key")
+    kept = fact.where(F.col("date_key").isin(days)).join(F.broadcast(gone_keys) if few else gone_keys, "sales_key", "left_anti")
     changes = sales.fact_changes(store, run, kept.select(*restored.columns).unionByName(restored),
-                                 [(p.partition_name, p.date_key) for p in places])
+                                 [(p.partition_name, p.date_key) for p in places], placed=few)
     gone, back = affected.count(), restored.count()
     store.stage(store.log_row(f"{UNDONE}:{load_seq}", UNDONE, started, gone, 0, back, gone - back, "UNDONE", None, days), run, "log")
     store.commit(run, [*changes, Change("rows", "etl_log", "log")])
