@@ -28,6 +28,32 @@ END = np.uint64(0x2545F4914F6CDD1D)
 _NEXT = np.uint64(0x9FB21C651E98DF25)
 
 
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with an end after each text, and how many tokens each text has."""
+    words, sizes = word_hashes(texts)
+    ends = np.cumsum(sizes + 1)
+    tokens = np.full(int(ends[-1]), END)
+    inside = np.ones(len(tokens), bool)
+    inside[ends - 1] = False
+    tokens[inside] = words
+    return tokens, sizes + 1
+
+
+def chains(tokens: np.ndarray, sizes: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each token its n-grams of 1 to ``order`` tokens, and the contexts of those from 2 on; an end comes before each text."""
+    first = np.cumsum(sizes) - sizes
+    found, contexts = [tokens], []
+    for k in range(1, order):
+        before = np.concatenate([[END], found[-1][:-1]]).astype(np.uint64)
+        start = END
+        for _ in range(k - 1):
+            start = mixed(np.array([start]) * _NEXT + END)[0]
+        before[first] = start
+        contexts.append(before)
+        found.append(mixed(before * _NEXT + tokens))
+    return found, contexts
+
+
 def grams(docs: DataFrame, order: int, *carry: str) -> DataFrame:
     """Each text's n-grams with how often it holds them: ``doc_id, carry, gram1 .. gramN, n``.
 
@@ -38,24 +64,9 @@ def grams(docs: DataFrame, order: int, *carry: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, most=1_000_000):
-            words, sizes = word_hashes(batch.column(1))
-            # an end before each text and one after it
-            ends = np.cumsum(sizes + 1)
-            tokens = np.full(int(ends[-1]), END)
-            inside = np.ones(len(tokens), bool)
-            inside[ends - 1] = False
-            tokens[inside] = words
-            text = np.repeat(np.arange(len(sizes)), sizes + 1)
-            place = np.arange(len(tokens)) - (ends - sizes - 1)[text]
-            found, contexts = [tokens], []
-            for k in range(1, order):
-                before = np.concatenate([[END], found[-1][:-1]]).astype(np.uint64)
-                start = END
-                for _ in range(k - 1):
-                    start = mixed(np.array([start]) * _NEXT + END)[0]
-                before[place == 0] = start
-                contexts.append(before)
-                found.append(mixed(before * _NEXT + tokens))
+            tokens, sizes = tokens_of(batch.column(1))
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            found, contexts = chains(tokens, sizes, order)
             order_by = np.lexsort((found[-1], text))
             new = np.ones(len(tokens), bool)
             new[1:] = (np.diff(text[order_by]) != 0) | (found[-1][order_by][1:] != found[-1][order_by][:-1])

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, exact_dedup, katz, language, mixing, neighbours, ngram_join, packing, quality, secrets, surrogates
+from starmart.llm import (byte_bpe, corpus_likelihood, exact_dedup, language, mixing, neighbours, ngram_join, packing, quality, secrets,
+                          surrogates)
 from starmart.sources import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -113,11 +114,10 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is under a bigram model learned from nine documents out of ten."""
-    docs = read_table(spark, base_dir, "documents").withColumn("held_out", fold(10) == 0)
-    rows = katz.grams(docs, 2, "held_out")
-    model = katz.train(rows.where(~F.col("held_out")), 2)
-    return (katz.score(rows, model, "held_out")
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+    scores, tokens = corpus_likelihood.likelihood(read_table(spark, base_dir, "documents"), fold(10) != 0)
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
+    return (scores.groupBy("doc_id", (~F.col("learn")).alias("held_out")).agg(*sums)
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
