@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import metrics
 from starmart.operators import sales as ops
+from starmart.operators.keys import assign_keys
 from starmart.plans import sales
 from starmart.sources import Warehouse
 
@@ -50,3 +51,16 @@ def test_corrections_travel_with_their_day(tables):
     changed = found.where("quantity = 77 and total_amount is null")
     assert changed.count() == 6 and {tuple(r) for r in changed.select("date_key", "transaction_id").collect()} == {tuple(r) for r in wrong}
     assert found.count() == fact.count() + 1 and found.columns == fact.columns
+
+
+def test_new_sales_move_once_and_get_the_same_keys(tables):
+    fact = sales.with_range(tables.fact_sales)
+    known = fact.where("sales_key % 3 > 0")
+    new = fact.where("sales_key % 3 = 0").dropDuplicates(["transaction_id"]).join(known, "transaction_id", "left_anti").select(*fact.columns).cache()
+    none = tables.spark.createDataFrame([], "date_key int, transaction_id string, _new struct<_q: int, _t: decimal(12,2)>")
+    keys = assign_keys(new.select("date_key", "transaction_id"), "transaction_id", "_key", 10 ** 6)
+    found = sales.corrected_days(known, none, new.withColumn("sales_key", F.lit(None).cast("bigint")), keys)
+    expected = assign_keys(new.drop("sales_key"), "transaction_id", "sales_key", 10 ** 6).select(*fact.columns)
+    assert new.count() and found.columns == fact.columns
+    assert same_rows(found, known.unionByName(expected))
+    new.unpersist()
